@@ -42,18 +42,18 @@ def parse(raw: DataFrame, payload: str = "raw_payload", keep: Sequence[str] = ("
     )
 
 
-def parse_records(messages: DataFrame, clock: Column | None = None) -> DataFrame:
+def parse_records(messages: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Parsed readings with their record's envelope, straight from broker records.
 
     Same rows and values as capturing and then parsing, plus ``timestamp``,
-    ``partition``, ``offset`` (the order that decides which copy is first) and
-    ``payload_bytes``.
+    ``partition``, ``offset`` (the order that decides which copy is first),
+    ``payload_bytes`` and any further record columns named in ``keep``.
     """
     clock = F.current_timestamp() if clock is None else clock
     with_clock = messages.withColumn("ingested_at", clock).withColumn(
         "payload_bytes", F.coalesce(F.octet_length("value"), F.lit(0))
     )
-    return parse(with_clock, payload="value", keep=("ingested_at", *ENVELOPE, "payload_bytes"))
+    return parse(with_clock, payload="value", keep=("ingested_at", *ENVELOPE, "payload_bytes", *keep))
 
 
 def encode(readings: DataFrame, fields: Sequence[str] = READING_FIELDS) -> Column:
