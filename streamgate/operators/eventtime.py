@@ -26,6 +26,21 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     )
 
 
+# Spark starts every watermark at the Unix epoch, so in the first micro-batch a
+# reading stamped at or before 1970-01-01 (a device clock fault) would count as
+# late.  Watermarks are therefore tracked on event time shifted forward by a
+# whole number of days; lateness and window boundaries are unchanged.
+WATERMARK_SHIFT_DAYS = 730_000
+
+
+def shifted(ts: Column) -> Column:
+    return ts + F.make_interval(days=F.lit(WATERMARK_SHIFT_DAYS))
+
+
+def unshifted(ts: Column) -> Column:
+    return ts - F.make_interval(days=F.lit(WATERMARK_SHIFT_DAYS))
+
+
 def deduplicate_stream(df: DataFrame, keys: Sequence[str], time_col: str, delay: str) -> DataFrame:
     """Streaming deduplication with an event-time watermark bounding the state.
 
@@ -33,7 +48,8 @@ def deduplicate_stream(df: DataFrame, keys: Sequence[str], time_col: str, delay:
     a key wins.  The key includes the event time, so state is evicted once the
     watermark passes it.
     """
-    return df.withWatermark(time_col, delay).dropDuplicates(list(keys))
+    marked = df.withColumn("_event_time", shifted(F.col(time_col))).withWatermark("_event_time", delay)
+    return marked.dropDuplicates([*keys, "_event_time"]).drop("_event_time")
 
 
 def window_health(
@@ -72,5 +88,16 @@ def window_health(
     )
 
 
+def window_health_stream(
+    readings: DataFrame, delay: str, size: str = "10 minutes", slide: str | None = None, time_col: str = "ts"
+) -> DataFrame:
+    """``window_health`` as a stream: each window is emitted once the watermark closes it."""
+    marked = readings.withColumn(time_col, shifted(F.col(time_col))).withWatermark(time_col, delay)
+    health = window_health(marked, size, slide, time_col=time_col)
+    return health.withColumn("window_start", unshifted(F.col("window_start"))).withColumn(
+        "window_end", unshifted(F.col("window_end"))
+    )
+
+
 def window_start(ts: Column, size_micros: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size_micros)) * F.lit(size_micros))
