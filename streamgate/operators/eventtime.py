@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamgate.functions.numeric import rounded_mean
@@ -101,3 +101,28 @@ def window_health_stream(
 
 def window_start(ts: Column, size_micros: int) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(size_micros)) * F.lit(size_micros))
+
+
+def behind_watermark(
+    rows: DataFrame, delivery: str, time_col: str, delay_seconds: int, source: DataFrame | None = None
+) -> DataFrame:
+    """Mark rows that a streaming watermark would treat as late, delivery by delivery.
+
+    Deliveries are ordered by ``delivery``.  Before delivery n the watermark is
+    the latest ``time_col`` of ``source`` rows (default: ``rows``) in earlier
+    deliveries, cut to milliseconds, minus ``delay_seconds``; a row at or
+    before it is late.  Adds ``watermark`` (NULL before the first delivery)
+    and ``late``.  Only one row per delivery is windowed, not the rows themselves.
+    """
+    source = rows if source is None else source
+    latest = source.where(F.col(time_col).isNotNull()).groupBy(delivery).agg(
+        F.max(F.floor(F.unix_micros(time_col) / 1000)).alias("_max_ms")
+    )
+    earlier = Window.orderBy(delivery).rowsBetween(Window.unboundedPreceding, -1)
+    marks = latest.select(
+        delivery,
+        F.timestamp_micros((F.max("_max_ms").over(earlier) * 1000) - F.lit(delay_seconds * 1_000_000)).alias("watermark"),
+    )
+    # One row per delivery: joining it back is cheap whatever the data volume.
+    marked = rows.join(F.broadcast(marks), delivery, "left")
+    return marked.withColumn("late", F.coalesce(F.col(time_col) <= F.col("watermark"), F.lit(False)))

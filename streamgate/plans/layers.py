@@ -137,3 +137,8 @@ def rule_metrics(messages: DataFrame, vehicle_landing: DataFrame, driver_landing
 def location_warnings(clean: DataFrame) -> DataFrame:
     """Clean readings failing the warn-only location rule (kept in the clean table)."""
     return clean.where(~quality.plausible_location()).select("device_id", "ts", "latitude", "longitude")
+
+
+def clean_with_record_time(messages: DataFrame) -> DataFrame:
+    """Clean readings with the broker ``timestamp`` of the record that was kept."""
+    return quality.keep_valid(deduplicated(messages)).select(*CLEAN_COLUMNS, "timestamp")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,8 +36,5 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder under the storage root that no earlier run has used."""
-    path = f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path under the storage root that no earlier run has used (created by its first writer)."""
+    return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -159,3 +159,18 @@ def rebuild(spark: SparkSession, lake: Lakehouse) -> None:
         primer = stream.writeStream.option("checkpointLocation", lake.checkpoint(name)).trigger(availableNow=True)
         primer.foreachBatch(lambda batch, batch_id: None).start().awaitTermination()
         lake.publish(name, SCHEMAS[name])
+
+
+def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health windows as a separate stream over the clean table, each window emitted once it closes.
+
+    The clean table is written in one batch, then read as a stream with its
+    own 15-minute watermark and checkpoint; the final no-data micro-batch
+    emits the windows the watermark has closed.
+    """
+    lake = new_lake(spark, "stream-health")
+    clean = layers.telemetry(inputs.messages(spark, data_dir))
+    clean.write.parquet(f"{lake.path('telemetry')}/batch-000000000")
+    refresh = Refresh(lake, None)
+    refresh.device_health()
+    return refresh.table("device_health")

@@ -23,6 +23,7 @@ from streamgate.sources import landing
 from streamgate.streaming.lakehouse import SPECS, TABLES, Lakehouse
 from streamgate.streaming.sinks import run_to_end, start_append
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 DEDUP_DELAY = "10 minutes"
 WINDOW_DELAY = "15 minutes"
 
@@ -143,15 +144,21 @@ class Refresh:
         self.topic = topic
         self.options = options or RefreshOptions()
 
-    def _run(self, name: str, stream: DataFrame, output_mode: str = "append") -> list[dict]:
-        query = start_append(
-            stream,
-            self.lake.path(name),
-            self.lake.checkpoint(name),
-            f"{name}_{uuid.uuid4().hex[:8]}",
-            available_now=self.options.available_now,
-            output_mode=output_mode,
-        )
+    def _run(self, name: str, stream: DataFrame, output_mode: str = "append", no_data_batches: bool = True) -> list[dict]:
+        conf = self.spark.conf
+        previous = conf.get(NO_DATA_BATCHES, "true")
+        conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
+        try:
+            query = start_append(
+                stream,
+                self.lake.path(name),
+                self.lake.checkpoint(name),
+                f"{name}_{uuid.uuid4().hex[:8]}",
+                available_now=self.options.available_now,
+                output_mode=output_mode,
+            )
+        finally:
+            conf.set(NO_DATA_BATCHES, previous)
         progress = run_to_end(query)
         self.lake.publish(name, SCHEMAS[name])
         return progress
@@ -172,6 +179,18 @@ class Refresh:
         _sum_metrics(progress, self.options.metrics)
         return progress
 
+    def clean_from_topic(self) -> int:
+        """Clean table fed straight from the topic (parse, watermark, dedup, gate) in one query.
+
+        Only micro-batches with data run: lateness uses the watermark the
+        previous batch left, so a trailing no-data batch would only evict
+        state early.  Returns how many rows the watermark dropped as late.
+        """
+        stream = clean_stream(capture(self.topic), self.options.gate_first)
+        progress = self._run("telemetry", stream, no_data_batches=False)
+        _sum_metrics(progress, self.options.metrics)
+        return sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"])
+
     def quarantine(self) -> list[dict]:
         raw = self.lake.read_stream("telemetry_raw", RAW_SCHEMA)
         return self._run("telemetry_quarantine", quarantine_stream(raw, self.options.include_unknown))
