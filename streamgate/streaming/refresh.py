@@ -182,12 +182,12 @@ class Refresh:
     def clean_from_topic(self) -> int:
         """Clean table fed straight from the topic (parse, watermark, dedup, gate) in one query.
 
-        Only micro-batches with data run: lateness uses the watermark the
-        previous batch left, so a trailing no-data batch would only evict
-        state early.  Returns how many rows the watermark dropped as late.
+        The trailing no-data micro-batch matters: it records the watermark the
+        data batch reached, which the next refresh then starts from.  Returns
+        how many rows the watermark dropped as late.
         """
         stream = clean_stream(capture(self.topic), self.options.gate_first)
-        progress = self._run("telemetry", stream, no_data_batches=False)
+        progress = self._run("telemetry", stream)
         _sum_metrics(progress, self.options.metrics)
         return sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"])
 
