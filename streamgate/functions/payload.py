@@ -18,17 +18,27 @@ WIRE_SCHEMA = T.StructType(
 )
 
 
-def decode_reading(payload_text: Column) -> Column:
-    """Decode payload text into a struct of the seven typed fields.
-
-    Bad input never fails the job: text that is not one JSON object gives NULL
-    in every field; an absent, null or mistyped field is NULL on its own; a
-    JSON number for ``device_id`` becomes its text; NaN stays NaN; and ``ts``
-    is NULL unless it is ISO-8601 date-time text.
+def wire_fields(payload_text: Column) -> Column:
+    """Payload text decoded once into a struct of the wire fields (``ts`` still text).
+
+    Text that is not one JSON object gives NULL in every field; an absent,
+    null or mistyped field is NULL on its own; a JSON number for
+    ``device_id`` becomes its text; NaN stays NaN.
+
+    Decoding is the dominant cost of every job.  The guard makes the result
+    non-deterministic to the optimizer, so a filter on a decoded field is not
+    copied below the decoder (which would decode each record twice, once in
+    the filter and once in the projection).  Select it in its own projection
+    and take fields with ``typed_fields``.
     """
     parsed = F.from_json(payload_text, WIRE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.struct(
-        parsed["device_id"].alias("device_id"),
-        parse_iso_timestamp(parsed["ts"]).alias("ts"),
-        *[parsed[name].alias(name) for name in MEASURES],
-    )
+    return F.when(F.spark_partition_id() >= 0, parsed)
+
+
+def typed_fields(wire: Column) -> list[Column]:
+    """The seven typed reading fields from a ``wire_fields`` struct; ``ts`` is NULL unless ISO-8601 date-time text."""
+    return [
+        wire["device_id"].alias("device_id"),
+        parse_iso_timestamp(wire["ts"]).alias("ts"),
+        *[wire[name].alias(name) for name in MEASURES],
+    ]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamgate.functions.payload import READING_FIELDS, decode_reading
+from streamgate.functions.payload import READING_FIELDS, typed_fields, wire_fields
 
 RAW_COLUMNS = ("raw_payload", "event_hub_ts", "partition", "offset", "ingested_at")
 ENVELOPE = ("timestamp", "partition", "offset")
@@ -30,16 +30,31 @@ def capture(messages: DataFrame, clock: Column | None = None) -> DataFrame:
     )
 
 
+def spread_for_decode(df: DataFrame) -> DataFrame:
+    """Rebalance a batch input that arrives in fewer splits than the session has cores.
+
+    JSON decoding is the CPU-heavy step; an input stored as one large row
+    group would otherwise decode in a single task.  Inputs already split at
+    least as widely as the cluster's parallelism (the normal case at scale)
+    are left alone, so no shuffle is added there.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse(raw: DataFrame, payload: str = "raw_payload", keep: Sequence[str] = ("ingested_at",)) -> DataFrame:
     """Typed readings from payload text: the seven declared fields, then ``keep``.
 
     Works on the raw table (``raw_payload``) and, with ``payload="value"``, on
     broker records directly.  Nothing is filtered and bad text never fails.
     """
-    text = F.col(payload).cast("string")
-    return raw.select(decode_reading(text).alias("_r"), *keep).select(
-        *[F.col(f"_r.{name}").alias(name) for name in READING_FIELDS], *keep
-    )
+    raw = spread_for_decode(raw.select(payload, *keep))
+    wire = raw.select(wire_fields(F.col(payload).cast("string")).alias("_wire"), *keep)
+    return wire.select(*typed_fields(F.col("_wire")), *keep)
 
 
 def parse_records(messages: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
