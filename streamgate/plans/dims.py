@@ -158,3 +158,106 @@ def inferred_schema(spark: SparkSession, landing: DataFrame) -> T.StructType:
     types = {"int": T.IntegerType(), "date": T.DateType(), "string": T.StringType()}
     rows = _infer_columns(landing, "landing").orderBy("position").collect()
     return T.StructType([T.StructField(r["column_name"], types[r["inferred_type"]]) for r in rows])
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names)
+# stating what the dimension jobs return; tests compare the jobs with it.
+
+_TYPED_VEHICLES_SQL = """
+    SELECT device_id, make, model, vehicle_class,
+           CASE WHEN regexp_matches(year, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim(year) AS INTEGER) END AS year,
+           depot, driver_id,
+           CASE WHEN regexp_matches(max_safe_temp, '^\\s*[+-]?[0-9]+\\s*$') THEN TRY_CAST(trim(max_safe_temp) AS INTEGER) END AS max_safe_temp,
+           source_file, landed_at
+    FROM vehicle_landing WHERE device_id IS NOT NULL
+"""
+
+_TYPED_DRIVERS_SQL = """
+    SELECT driver_id, name, license_category,
+           CASE WHEN regexp_matches(hired_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(hired_date AS DATE) END AS hired_date,
+           source_file, landed_at
+    FROM driver_landing WHERE driver_id IS NOT NULL
+"""
+
+VEHICLES_INGEST_SQL = f"""
+SELECT device_id, make, model, vehicle_class, year, depot, driver_id, max_safe_temp
+FROM ({_TYPED_VEHICLES_SQL})
+"""
+
+DRIVERS_INGEST_SQL = f"""
+SELECT driver_id, name, license_category, hired_date FROM ({_TYPED_DRIVERS_SQL})
+"""
+
+VEHICLE_CURRENT_SQL = f"""
+SELECT device_id, make, model, vehicle_class, year, depot, driver_id, max_safe_temp, landed_at AS updated_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY device_id
+        ORDER BY landed_at DESC, source_file DESC, make DESC NULLS LAST, model DESC NULLS LAST,
+                 vehicle_class DESC NULLS LAST, year DESC NULLS LAST, depot DESC NULLS LAST,
+                 driver_id DESC NULLS LAST, max_safe_temp DESC NULLS LAST) AS rn
+    FROM ({_TYPED_VEHICLES_SQL})
+) WHERE rn = 1
+"""
+
+DRIVERS_CURRENT_SQL = f"""
+SELECT driver_id, name, license_category, hired_date, landed_at AS updated_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY driver_id
+        ORDER BY landed_at DESC, source_file DESC, name DESC NULLS LAST, license_category DESC NULLS LAST,
+                 hired_date DESC NULLS LAST) AS rn
+    FROM ({_TYPED_DRIVERS_SQL})
+) WHERE rn = 1
+"""
+
+VEHICLES_WITHOUT_DRIVER_SQL = f"""
+SELECT c.device_id, c.driver_id, c.depot
+FROM ({VEHICLE_CURRENT_SQL}) c
+WHERE c.driver_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM driver_landing d WHERE d.driver_id = c.driver_id)
+"""
+
+VEHICLE_HISTORY_SQL = f"""
+WITH per_file AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY device_id, landed_at
+            ORDER BY source_file DESC, make DESC NULLS LAST, model DESC NULLS LAST, vehicle_class DESC NULLS LAST,
+                     year DESC NULLS LAST, depot DESC NULLS LAST, driver_id DESC NULLS LAST,
+                     max_safe_temp DESC NULLS LAST) AS rn
+        FROM ({_TYPED_VEHICLES_SQL})
+    ) WHERE rn = 1
+), flagged AS (
+    SELECT *,
+        lag(landed_at) OVER w IS NULL
+        OR lag(make) OVER w IS DISTINCT FROM make OR lag(model) OVER w IS DISTINCT FROM model
+        OR lag(vehicle_class) OVER w IS DISTINCT FROM vehicle_class OR lag(year) OVER w IS DISTINCT FROM year
+        OR lag(depot) OVER w IS DISTINCT FROM depot OR lag(driver_id) OVER w IS DISTINCT FROM driver_id
+        OR lag(max_safe_temp) OVER w IS DISTINCT FROM max_safe_temp AS is_new
+    FROM per_file WINDOW w AS (PARTITION BY device_id ORDER BY landed_at)
+)
+SELECT device_id, landed_at AS valid_from,
+       lead(landed_at) OVER (PARTITION BY device_id ORDER BY landed_at) AS valid_to,
+       lead(landed_at) OVER (PARTITION BY device_id ORDER BY landed_at) IS NULL AS is_current,
+       make, model, vehicle_class, year, depot, driver_id, max_safe_temp
+FROM flagged WHERE is_new
+"""
+
+LANDING_FILE_REPORT_SQL = """
+WITH v AS (
+    SELECT source_file, landed_at, device_id AS k, count(*) AS c
+    FROM vehicle_landing
+    GROUP BY source_file, landed_at, device_id, make, model, vehicle_class, year, depot, driver_id, max_safe_temp
+), d AS (
+    SELECT source_file, landed_at, driver_id AS k, count(*) AS c
+    FROM driver_landing
+    GROUP BY source_file, landed_at, driver_id, name, license_category, hired_date
+), both_sets AS (
+    SELECT 'vehicles' AS dataset, * FROM v UNION ALL SELECT 'drivers' AS dataset, * FROM d
+)
+SELECT dataset, source_file, max(landed_at) AS landed_at, CAST(sum(c) AS BIGINT) AS lines,
+       CAST(sum(CASE WHEN k IS NULL THEN c ELSE 0 END) AS BIGINT) AS missing_key,
+       count(DISTINCT k) AS distinct_keys, CAST(sum(c) - count(*) AS BIGINT) AS repeated_lines
+FROM both_sets GROUP BY dataset, source_file
+"""
