@@ -26,8 +26,9 @@ def exact_percentiles(
     """Per group: row count and, for each ``name -> p``, the p-quantile of ``value``.
 
     The quantile interpolates linearly between the sorted values at ranks
-    ``floor(h)`` and ``ceil(h)``, where ``h = 1 + p (n - 1)``.  NULL values
-    are not counted towards the quantiles.
+    ``floor(h)`` and ``ceil(h)``, where ``h = 1 + p (n - 1)``, with the
+    fraction taken from ``p (n - 1)`` so the result is bit-for-bit the usual
+    0-based formula.  NULL values are not counted towards the quantiles.
     """
     groups = list(groups)
     counted = df.groupBy(*groups).agg(F.count(F.lit(1)).alias(count_name))
@@ -37,8 +38,8 @@ def exact_percentiles(
     hist = hist.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(whole))
     aggs = []
     for name, p in probabilities.items():
-        h = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(h), F.ceil(h)
+        h = F.lit(p) * (F.col("_n") - 1)
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
         hist = hist.withColumn(f"_{name}_h", h)
         aggs += [
             F.max(F.when(_holds_rank(lo), F.col(value))).alias(f"_{name}_lo"),

@@ -14,7 +14,7 @@ from streamgate.functions.numeric import haversine_km, on_globe
 from streamgate.functions.timefmt import seconds_between, utc_date
 from streamgate.operators.sequences import run_start, time_bucket, with_previous
 from streamgate.operators.smoothing import ewma
-from streamgate.plans import core, dims
+from streamgate.plans import core, dims, layers, reports
 
 TRIP_GAP_SECONDS = 300
 EPISODE_GAP_SECONDS = 300
@@ -147,3 +147,109 @@ def temp_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     return ewma(clean, "device_id", "ts", "engine_temp", EWMA_ALPHA, time_bucket("ts")).select(
         "device_id", "ts", "engine_temp", "ewma"
     )
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names)
+# stating what the sequence reports return, by plain windows over whole
+# devices (fine for checking, not how the jobs run); tests compare with it.
+
+_WITH = "WITH " + layers.PARSED_READINGS_CTE + reports.CURRENT_VEHICLES_CTE
+
+_TRIPS_CTE = """
+, ordered AS (
+    SELECT *, lag(ts) OVER (PARTITION BY device_id ORDER BY ts) AS prev_ts FROM clean
+), flagged AS (
+    SELECT *, CASE WHEN prev_ts IS NULL OR epoch_us(ts) - epoch_us(prev_ts) > 300000000 THEN 1 ELSE 0 END AS new_trip FROM ordered
+), trips AS (
+    SELECT *, max(CASE WHEN new_trip = 1 THEN ts END) OVER (PARTITION BY device_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS trip_start
+    FROM flagged
+)
+"""
+
+DEVICE_TRIPS_SQL = _WITH + _TRIPS_CTE + """
+SELECT device_id, trip_start AT TIME ZONE 'UTC' AS trip_start, max(ts) AT TIME ZONE 'UTC' AS trip_end,
+       count(*) AS readings, max(engine_temp) AS max_engine_temp
+FROM trips GROUP BY device_id, trip_start
+"""
+
+TRIP_SUMMARY_SQL = _WITH + _TRIPS_CTE + """
+, legs AS (
+    SELECT *, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon, lag(trip_start) OVER w AS ptrip
+    FROM trips WINDOW w AS (PARTITION BY device_id ORDER BY ts)
+)
+SELECT device_id, trip_start AT TIME ZONE 'UTC' AS trip_start,
+       coalesce(sum(CASE WHEN ptrip = trip_start AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+                          AND plat BETWEEN -90 AND 90 AND plon BETWEEN -180 AND 180
+                    THEN 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(latitude - plat) / 2), 2)
+                         + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)))) END), 0.0) AS distance_km,
+       (epoch_us(max(ts)) - epoch_us(trip_start)) / 1e6 AS duration_s,
+       avg(speed) AS avg_speed,
+       arg_min(fuel_pct, ts) FILTER (WHERE fuel_pct IS NOT NULL) - arg_max(fuel_pct, ts) FILTER (WHERE fuel_pct IS NOT NULL) AS fuel_used
+FROM legs GROUP BY device_id, trip_start
+"""
+
+DEPOT_DAILY_UTILISATION_SQL = _WITH + _TRIPS_CTE + """
+, per_trip AS (SELECT device_id, trip_start, max(ts) AS trip_end FROM trips GROUP BY 1, 2)
+SELECT CAST(t.trip_start AT TIME ZONE 'UTC' AS DATE) AS date, v.depot, count(DISTINCT t.device_id) AS active_vehicles,
+       count(*) AS trips, sum(epoch_us(t.trip_end) - epoch_us(t.trip_start)) / 1e6 / 3600.0 AS driving_hours
+FROM per_trip t JOIN current_vehicles v ON t.device_id = v.device_id GROUP BY 1, 2
+"""
+
+_BREACH_CTE = """
+, breaching AS (
+    SELECT device_id, ts, engine_temp, max_safe_temp, coalesce(engine_temp > max_safe_temp, false) AS breach,
+           lag(ts) OVER w AS prev_ts, lag(coalesce(engine_temp > max_safe_temp, false)) OVER w AS prev_breach
+    FROM cv WINDOW w AS (PARTITION BY device_id ORDER BY ts)
+)
+"""
+
+OVERHEAT_EPISODES_SQL = _WITH + _BREACH_CTE + """
+, starts AS (
+    SELECT *, max(CASE WHEN prev_ts IS NULL OR NOT prev_breach OR epoch_us(ts) - epoch_us(prev_ts) > 300000000 THEN ts END)
+              OVER (PARTITION BY device_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS episode_start
+    FROM breaching WHERE breach
+)
+SELECT device_id, episode_start AT TIME ZONE 'UTC' AS episode_start, max(ts) AT TIME ZONE 'UTC' AS episode_end,
+       count(*) AS readings, max(engine_temp) AS peak_temp
+FROM starts GROUP BY device_id, episode_start
+"""
+
+FIRST_ALERT_PER_EPISODE_SQL = _WITH + _BREACH_CTE + """
+SELECT ts AT TIME ZONE 'UTC' AS ts, device_id, engine_temp, max_safe_temp FROM breaching
+WHERE breach AND (prev_ts IS NULL OR NOT prev_breach)
+"""
+
+_FUEL_CTE = """
+, fuel AS (
+    SELECT device_id, ts, fuel_pct, lag(fuel_pct) OVER w AS prev_fuel, lag(ts) OVER w AS prev_ts
+    FROM clean WHERE fuel_pct IS NOT NULL WINDOW w AS (PARTITION BY device_id ORDER BY ts)
+)
+"""
+
+REFUEL_EVENTS_SQL = _WITH + _FUEL_CTE + """
+SELECT device_id, ts AT TIME ZONE 'UTC' AS ts, prev_fuel AS fuel_before, fuel_pct AS fuel_after
+FROM fuel WHERE fuel_pct - prev_fuel > 20
+"""
+
+FUEL_BURN_DAILY_SQL = _WITH + _FUEL_CTE + """
+SELECT device_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date,
+       sum(CASE WHEN prev_ts IS NOT NULL AND CAST(prev_ts AT TIME ZONE 'UTC' AS DATE) = CAST(ts AT TIME ZONE 'UTC' AS DATE)
+                THEN greatest(0.0, prev_fuel - fuel_pct) ELSE 0.0 END) AS fuel_used_pct,
+       count(*) AS readings
+FROM fuel GROUP BY 1, 2
+"""
+
+GPS_JUMPS_SQL = _WITH + """
+, located AS (
+    SELECT device_id, ts, latitude, longitude, lag(ts) OVER w AS prev_ts, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon
+    FROM clean WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+    WINDOW w AS (PARTITION BY device_id ORDER BY ts)
+), scored AS (
+    SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(latitude - plat) / 2), 2)
+              + cos(radians(plat)) * cos(radians(latitude)) * pow(sin(radians(longitude - plon) / 2), 2)))) AS distance_km,
+           (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 / 3600.0 AS gap_h
+    FROM located WHERE prev_ts IS NOT NULL AND ts > prev_ts
+)
+SELECT device_id, ts AT TIME ZONE 'UTC' AS ts, prev_ts AT TIME ZONE 'UTC' AS prev_ts, distance_km, distance_km / gap_h AS implied_kmh
+FROM scored WHERE distance_km / gap_h > 300
+"""
