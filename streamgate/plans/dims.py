@@ -189,7 +189,7 @@ SELECT driver_id, name, license_category, hired_date FROM ({_TYPED_DRIVERS_SQL})
 """
 
 VEHICLE_CURRENT_SQL = f"""
-SELECT device_id, make, model, vehicle_class, year, depot, driver_id, max_safe_temp, landed_at AS updated_at
+SELECT device_id, make, model, vehicle_class, year, depot, driver_id, max_safe_temp, landed_at AT TIME ZONE 'UTC' AS updated_at
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY device_id
@@ -201,7 +201,7 @@ FROM (
 """
 
 DRIVERS_CURRENT_SQL = f"""
-SELECT driver_id, name, license_category, hired_date, landed_at AS updated_at
+SELECT driver_id, name, license_category, hired_date, landed_at AT TIME ZONE 'UTC' AS updated_at
 FROM (
     SELECT *, row_number() OVER (
         PARTITION BY driver_id
@@ -237,8 +237,8 @@ WITH per_file AS (
         OR lag(max_safe_temp) OVER w IS DISTINCT FROM max_safe_temp AS is_new
     FROM per_file WINDOW w AS (PARTITION BY device_id ORDER BY landed_at)
 )
-SELECT device_id, landed_at AS valid_from,
-       lead(landed_at) OVER (PARTITION BY device_id ORDER BY landed_at) AS valid_to,
+SELECT device_id, landed_at AT TIME ZONE 'UTC' AS valid_from,
+       lead(landed_at) OVER (PARTITION BY device_id ORDER BY landed_at) AT TIME ZONE 'UTC' AS valid_to,
        lead(landed_at) OVER (PARTITION BY device_id ORDER BY landed_at) IS NULL AS is_current,
        make, model, vehicle_class, year, depot, driver_id, max_safe_temp
 FROM flagged WHERE is_new
@@ -256,7 +256,7 @@ WITH v AS (
 ), both_sets AS (
     SELECT 'vehicles' AS dataset, * FROM v UNION ALL SELECT 'drivers' AS dataset, * FROM d
 )
-SELECT dataset, source_file, max(landed_at) AS landed_at, CAST(sum(c) AS BIGINT) AS lines,
+SELECT dataset, source_file, max(landed_at) AT TIME ZONE 'UTC' AS landed_at, CAST(sum(c) AS BIGINT) AS lines,
        CAST(sum(CASE WHEN k IS NULL THEN c ELSE 0 END) AS BIGINT) AS missing_key,
        count(DISTINCT k) AS distinct_keys, CAST(sum(c) - count(*) AS BIGINT) AS repeated_lines
 FROM both_sets GROUP BY dataset, source_file
