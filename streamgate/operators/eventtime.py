@@ -29,8 +29,9 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 # Spark starts every watermark at the Unix epoch, so in the first micro-batch a
 # reading stamped at or before 1970-01-01 (a device clock fault) would count as
 # late.  Watermarks are therefore tracked on event time shifted forward by a
-# whole number of days; lateness and window boundaries are unchanged.
-WATERMARK_SHIFT_DAYS = 730_000
+# whole number of days (a century: shifted times stay within the range pandas
+# can hold); lateness and window boundaries are unchanged.
+WATERMARK_SHIFT_DAYS = 36_525
 
 
 def shifted(ts: Column) -> Column:
