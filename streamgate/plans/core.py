@@ -73,3 +73,39 @@ def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings off the globe (or without coordinates), which the clean table keeps."""
     return layers.location_warnings(clean_readings(spark, data_dir))
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names)
+# for the jobs above that layers.py does not already state.
+
+PARSE_READINGS_SQL = "WITH " + layers.PARSED_READINGS_CTE + """
+SELECT device_id, ts AT TIME ZONE 'UTC' AS ts, speed, engine_temp, fuel_pct, latitude, longitude,
+       CAST(NULL AS TIMESTAMP) AS ingested_at
+FROM parsed
+"""
+
+GATE_FIRST_CLEAN_SQL = "WITH " + layers.PARSED_READINGS_CTE + """
+SELECT device_id, ts AT TIME ZONE 'UTC' AS ts, speed, engine_temp, fuel_pct, latitude, longitude,
+       CAST(NULL AS TIMESTAMP) AS ingested_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id, ts ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM parsed
+    WHERE device_id IS NOT NULL AND ts IS NOT NULL AND speed BETWEEN 0 AND 220 AND engine_temp BETWEEN 40 AND 200
+) WHERE rn = 1
+"""
+
+RULE_METRICS_SQL = "WITH " + layers.PARSED_READINGS_CTE + """
+, judged AS (
+    SELECT coalesce(device_id IS NOT NULL AND ts IS NOT NULL AND speed BETWEEN 0 AND 220 AND engine_temp BETWEEN 40 AND 200, false) AS ok,
+           coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS loc
+    FROM kept
+)
+SELECT 'valid_record' AS rule_name, 'telemetry' AS table_name, 'drop' AS action,
+       count(*) FILTER (WHERE ok) AS passed, count(*) FILTER (WHERE NOT ok) AS failed FROM judged
+UNION ALL
+SELECT 'plausible_location', 'telemetry', 'warn', count(*) FILTER (WHERE ok AND loc), count(*) FILTER (WHERE ok AND NOT loc) FROM judged
+UNION ALL
+SELECT 'has_device_id', 'vehicles', 'drop', count(device_id), count(*) - count(device_id) FROM vehicle_landing
+UNION ALL
+SELECT 'has_driver_id', 'drivers', 'drop', count(driver_id), count(*) - count(driver_id) FROM driver_landing
+"""

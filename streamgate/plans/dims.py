@@ -261,3 +261,29 @@ SELECT dataset, source_file, max(landed_at) AT TIME ZONE 'UTC' AS landed_at, CAS
        count(DISTINCT k) AS distinct_keys, CAST(sum(c) - count(*) AS BIGINT) AS repeated_lines
 FROM both_sets GROUP BY dataset, source_file
 """
+
+_CLEAN_WITH = "WITH " + layers.PARSED_READINGS_CTE
+
+UNKNOWN_DEVICES_SQL = _CLEAN_WITH + """
+SELECT device_id, count(*) AS readings, min(ts) AT TIME ZONE 'UTC' AS first_ts, max(ts) AT TIME ZONE 'UTC' AS last_ts
+FROM clean c WHERE NOT EXISTS (SELECT 1 FROM vehicles v WHERE v.device_id = c.device_id)
+GROUP BY device_id
+"""
+
+DEVICE_LAST_SEEN_SQL = _CLEAN_WITH + """
+SELECT device_id, ts AT TIME ZONE 'UTC' AS ts, speed, engine_temp, fuel_pct, latitude, longitude FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts DESC) AS rn FROM clean
+) WHERE rn = 1
+"""
+
+SILENT_VEHICLES_SQL = _CLEAN_WITH + f"""
+, cur AS ({VEHICLE_CURRENT_SQL}),
+seen AS (
+    SELECT device_id, max(ts) AS last_seen,
+           count(*) FILTER (WHERE ts >= TIMESTAMPTZ '2025-03-09 00:00:00+00') AS recent
+    FROM clean WHERE ts < TIMESTAMPTZ '2025-03-10 00:00:00+00' GROUP BY device_id
+)
+SELECT c.device_id, c.depot, s.last_seen AT TIME ZONE 'UTC' AS last_seen
+FROM cur c LEFT JOIN seen s ON c.device_id = s.device_id
+WHERE coalesce(s.recent, 0) = 0
+"""
