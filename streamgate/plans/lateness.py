@@ -56,3 +56,20 @@ def merge_daily_summary(summary: DataFrame, clean_so_far: DataFrame, new_rows: D
 def _same_group(left: DataFrame, right: DataFrame):
     # A NULL depot is a group of its own, so depots match NULL-safely.
     return (left["date"] == right["date"]) & left["depot"].eqNullSafe(right["depot"])
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+LATE_WINDOW_ROWS_SQL = "WITH " + layers.PARSED_READINGS_CTE + """
+, delivered AS (
+    SELECT *, date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS delivered_hour FROM clean
+), marks AS (
+    SELECT delivered_hour,
+           max(max_ms) OVER (ORDER BY delivered_hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) * 1000 - 900000000 AS w_us
+    FROM (SELECT delivered_hour, max(floor(epoch_us(ts) / 1000)) AS max_ms FROM delivered GROUP BY 1)
+)
+SELECT d.device_id, d.ts AT TIME ZONE 'UTC' AS ts,
+       make_timestamp(CAST(floor(epoch_us(d.ts) / 600000000) AS BIGINT) * 600000000) AS window_start, d.delivered_hour
+FROM delivered d JOIN marks m USING (delivered_hour)
+WHERE epoch_us(d.ts) <= m.w_us
+"""

@@ -174,3 +174,19 @@ def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = Refresh(lake, None)
     refresh.device_health()
     return refresh.table("device_health")
+
+
+# Reference SQL (DuckDB, input tables registered as views under their names).
+
+RAW_CAPTURE_SQL = """
+SELECT decode(value) AS raw_payload, "timestamp" AT TIME ZONE 'UTC' AS event_hub_ts, "partition", "offset",
+       CAST(NULL AS TIMESTAMP) AS ingested_at
+FROM telemetry_messages
+"""
+
+STREAM_DEVICE_HEALTH_SQL = f"""
+WITH health AS ({layers.DEVICE_HEALTH_SQL}),
+latest AS (SELECT max(ts) AS t FROM ({layers.CLEAN_READINGS_SQL}))
+SELECT health.* FROM health, latest
+WHERE epoch_us(window_end) <= floor(epoch_us(latest.t) / 1000) * 1000 - 900000000
+"""
