@@ -287,3 +287,24 @@ SELECT c.device_id, c.depot, s.last_seen AT TIME ZONE 'UTC' AS last_seen
 FROM cur c LEFT JOIN seen s ON c.device_id = s.device_id
 WHERE coalesce(s.recent, 0) = 0
 """
+
+ALERTS_AS_OF_SQL = _CLEAN_WITH + f"""
+, versions AS ({VEHICLE_HISTORY_SQL}),
+hot AS (
+    SELECT c.ts, c.device_id, c.engine_temp, v.max_safe_temp, c.speed, c.latitude, c.longitude,
+           v.make, v.model, v.depot, v.driver_id
+    FROM clean c JOIN versions v ON c.device_id = v.device_id
+     AND v.valid_from <= c.ts AT TIME ZONE 'UTC' AND (v.valid_to IS NULL OR c.ts AT TIME ZONE 'UTC' < v.valid_to)
+    WHERE c.engine_temp > v.max_safe_temp
+), driver_lines AS ({_TYPED_DRIVERS_SQL}),
+named AS (
+    SELECT h.*, d.name AS driver_name,
+           row_number() OVER (PARTITION BY h.device_id, h.ts
+                              ORDER BY d.landed_at DESC NULLS LAST, d.source_file DESC NULLS LAST, d.name DESC NULLS LAST,
+                                       d.license_category DESC NULLS LAST, d.hired_date DESC NULLS LAST) AS rn
+    FROM hot h LEFT JOIN driver_lines d ON d.driver_id = h.driver_id AND d.landed_at <= h.ts
+)
+SELECT ts AT TIME ZONE 'UTC' AS ts, device_id, engine_temp, max_safe_temp, speed, latitude, longitude,
+       make, model, depot, driver_id, driver_name
+FROM named WHERE rn = 1
+"""
