@@ -9,8 +9,6 @@ root and returns a batch read of what it wrote.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +16,10 @@ from streamgate.operators import dimensions
 from streamgate.plans import layers
 from streamgate.session import new_run_dir, use_utc
 from streamgate.sources import inputs, landing
-from streamgate.streaming.lakehouse import SPECS, TABLES, Lakehouse
-from streamgate.streaming.refresh import CLEAN_SCHEMA, SCHEMAS, Refresh, clean_stream, health_stream
-from streamgate.streaming.sinks import run_to_end, start_append
+from streamgate.streaming.lakehouse import TABLES, Lakehouse
+from streamgate.streaming.refresh import SCHEMAS, Refresh
 from streamgate.streaming.topic import read_landed_records
 
-log = logging.getLogger(__name__)
-
-
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker dump in ``data_dir`` as a stream from its earliest record."""
     return read_landed_records(spark, data_dir, file_glob=f"{inputs.MESSAGES}.parquet")
@@ -96,7 +90,7 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         qualified = f"{spec.layer}.{spec.name}"
         props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()}
         table = spark.catalog.getTable(qualified)
-        columns = spark.catalog.listColumns(spec.name, spec.layer)
+        columns = spark.catalog.listColumns(qualified)
         rows.append((spec.layer, spec.name, props.get("quality"), table.description, len(columns)))
     return spark.createDataFrame(rows, "namespace string, table_name string, quality string, comment string, column_count int")
 

@@ -20,7 +20,7 @@ from streamgate.operators.eventtime import deduplicate_stream, window_health_str
 from streamgate.operators.messages import capture, parse
 from streamgate.plans import layers
 from streamgate.sources import landing
-from streamgate.streaming.lakehouse import SPECS, TABLES, Lakehouse
+from streamgate.streaming.lakehouse import TABLES, Lakehouse
 from streamgate.streaming.sinks import run_to_end, start_append
 
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"

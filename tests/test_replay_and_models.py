@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from streamgate.functions.payload import READING_FIELDS
 from streamgate.operators.geo import geometric_median, grid_density_clusters
 from streamgate.operators.messages import parse
 from streamgate.plans import approx, core, models, replay
