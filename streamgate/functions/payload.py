@@ -25,14 +25,15 @@ def wire_fields(payload_text: Column) -> Column:
     null or mistyped field is NULL on its own; a JSON number for
     ``device_id`` becomes its text; NaN stays NaN.
 
-    Decoding is the dominant cost of every job.  The guard makes the result
-    non-deterministic to the optimizer, so a filter on a decoded field is not
-    copied below the decoder (which would decode each record twice, once in
-    the filter and once in the projection).  Select it in its own projection
-    and take fields with ``typed_fields``.
+    Decoding is the dominant cost of every job, so the struct is produced by
+    a generator (a one-element ``explode``).  Filters on decoded fields then
+    stay above it instead of being copied below the decoder (which would
+    decode each record twice, once in the filter and once in the
+    projection), while the plan stays deterministic, so Spark can still reuse
+    a shuffle of the decoded rows when a job reads them twice.
     """
     parsed = F.from_json(payload_text, WIRE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.when(F.spark_partition_id() >= 0, parsed)
+    return F.explode(F.array(parsed))
 
 
 def typed_fields(wire: Column) -> list[Column]:

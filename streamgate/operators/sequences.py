@@ -81,3 +81,46 @@ def run_start(
         name, F.coalesce(F.max("_start_at").over(w), F.col("_carried_start"))
     )
     return out.drop("_bucket", "_start_at", "_carried_start")
+
+
+def sessionize(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    gap_micros: int,
+    bucket: Column,
+    name: str = "session_start",
+) -> DataFrame:
+    """Add ``name``: the start of each row's session, a new session beginning after a gap above ``gap_micros``.
+
+    One pass: rows are shuffled once on ``(keys, bucket)``; inside a bucket
+    the gap to the previous row comes from a window, and each bucket's first
+    row is judged against the previous non-empty bucket's last row through a
+    summary row per bucket, which also carries the latest session start into
+    later buckets.  ``order`` is a timestamp column, unique within a key.
+    """
+    keys = list(keys)
+    b = df.withColumn("_bucket", bucket).withColumn("_us", F.unix_micros(F.col(order)))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy("_us")
+    b = b.withColumn("_gap", F.col("_us") - F.lag("_us").over(inside))
+    summary = b.groupBy(*keys, "_bucket").agg(
+        F.min("_us").alias("_first"),
+        F.max("_us").alias("_last"),
+        F.max(F.when(F.col("_gap") > gap_micros, F.col("_us"))).alias("_inner_start"),
+    )
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(across)
+    summary = summary.withColumn("_first_starts", prev_last.isNull() | (F.col("_first") - prev_last > gap_micros))
+    bucket_start = F.coalesce(F.col("_inner_start"), F.when(F.col("_first_starts"), F.col("_first")))
+    summary = summary.withColumn("_bucket_start", bucket_start).select(
+        *keys,
+        "_bucket",
+        "_first_starts",
+        F.max("_bucket_start").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"),
+    )
+    joined = b.join(summary, [*keys, "_bucket"])
+    is_start = F.when(F.col("_gap").isNull(), F.col("_first_starts")).otherwise(F.col("_gap") > gap_micros)
+    latest = F.max(F.when(is_start, F.col("_us"))).over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return joined.withColumn(name, F.timestamp_micros(F.coalesce(latest, F.col("_carried")))).drop(
+        "_bucket", "_us", "_gap", "_first_starts", "_carried"
+    )

@@ -89,7 +89,7 @@ def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     summed per device (undercount at most N / (counters + 1) per level), and
     devices whose estimate reaches the share minus that bound are reported.
     """
-    clean = core.clean_readings(spark, data_dir).select("device_id")
+    clean = core.clean_table(spark, data_dir).select("device_id")
     total = clean.agg(F.count(F.lit(1))).scalar()
     summaries = clean.mapInPandas(_misra_gries("device_id", HEAVY_COUNTERS), "device_id string, _count long")
     merged = summaries.groupBy("device_id").agg(F.sum("_count").alias("approx_readings"))

@@ -5,11 +5,21 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from streamgate.plans import layers
+from streamgate.session import storage_root
 from streamgate.sources import inputs
 
+CLEAN_SCHEMA = T.StructType(
+    [T.StructField("device_id", T.StringType()), T.StructField("ts", T.TimestampType())]
+    + [T.StructField(c, T.DoubleType()) for c in ("speed", "engine_temp", "fuel_pct", "latitude", "longitude")]
+    + [T.StructField("ingested_at", T.TimestampType())]
+)
+
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broker record decoded into a typed reading; bad text gives NULLs, never an error."""
@@ -109,3 +119,25 @@ SELECT 'has_device_id', 'vehicles', 'drop', count(device_id), count(*) - count(d
 UNION ALL
 SELECT 'has_driver_id', 'drivers', 'drop', count(driver_id), count(*) - count(driver_id) FROM driver_landing
 """
+
+
+def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table, materialised once per version of the broker input, for the reports to read.
+
+    Reports read the clean readings, often more than once in one job (a
+    per-bucket summary next to the detail rows), and many reports read the
+    same input.  Rather than decoding and deduplicating the raw records again
+    each time, they read this stored copy: it is written once under the
+    storage root, keyed by the input's path, size and modification time, and
+    used only after its write has completed (its ``_SUCCESS`` marker exists).
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.hadoop.fs.Path(inputs.table_path(data_dir, inputs.MESSAGES))
+    status = source.getFileSystem(conf).getFileStatus(source)
+    key = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+    target = f"{storage_root(spark)}/clean-{hashlib.sha1(key.encode()).hexdigest()[:20]}"
+    marker = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+    if not marker.getFileSystem(conf).exists(marker):
+        clean_readings(spark, data_dir).write.mode("overwrite").parquet(target)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(target)

@@ -48,7 +48,7 @@ def alerts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     Versions are distinct per key and time, so repeated dimension lines do not
     repeat alerts.
     """
-    clean = core.clean_readings(spark, data_dir).select("ts", "device_id", "engine_temp", "speed", "latitude", "longitude")
+    clean = core.clean_table(spark, data_dir).select("ts", "device_id", "engine_temp", "speed", "latitude", "longitude")
     versions = vehicle_history(spark, data_dir).select(
         "device_id", "valid_from", "valid_to", "max_safe_temp", "make", "model", "depot", "driver_id"
     )
@@ -63,7 +63,7 @@ def alerts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices with clean readings that no vehicle file lists, with volume and time span."""
-    clean = core.clean_readings(spark, data_dir)
+    clean = core.clean_table(spark, data_dir)
     listed = core.vehicles_ingest(spark, data_dir).select("device_id")
     per_device = clean.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
@@ -81,7 +81,7 @@ def vehicles_without_driver(spark: SparkSession, data_dir: str) -> DataFrame:
 def silent_vehicles(spark: SparkSession, data_dir: str, as_of: str = SILENCE_CUTOFF) -> DataFrame:
     """Listed vehicles with no clean reading in the 24 hours before ``as_of`` (UTC)."""
     cutoff = utc_instant(as_of)
-    clean = core.clean_readings(spark, data_dir).where(F.col("ts") < cutoff)
+    clean = core.clean_table(spark, data_dir).where(F.col("ts") < cutoff)
     seen = clean.groupBy("device_id").agg(
         F.max("ts").alias("last_seen"),
         F.max(F.when(F.col("ts") >= cutoff - F.expr("INTERVAL 24 HOURS"), F.lit(1))).alias("_recent"),
@@ -95,7 +95,7 @@ def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``max_by`` is an associative merge, so daily slices combine to the same table.
     """
-    clean = core.clean_readings(spark, data_dir)
+    clean = core.clean_table(spark, data_dir)
     cols = ("ts", "speed", "engine_temp", "fuel_pct", "latitude", "longitude")
     latest = clean.groupBy("device_id").agg(F.max(F.struct(*cols)).alias("_last"))
     return latest.select("device_id", *[F.col(f"_last.{c}").alias(c) for c in cols])

@@ -17,12 +17,12 @@ Z_LIMIT = 3.0
 
 def _clean_with_vehicle(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
     """Clean readings joined to the current vehicle row (unlisted devices drop out)."""
-    return enrich(core.clean_readings(spark, data_dir), dims.vehicle_current(spark, data_dir), "device_id", columns)
+    return enrich(core.clean_table(spark, data_dir), dims.vehicle_current(spark, data_dir), "device_id", columns)
 
 
 def sliding_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device health over ten-minute windows starting every five minutes."""
-    return window_health(core.clean_readings(spark, data_dir), "10 minutes", "5 minutes")
+    return window_health(core.clean_table(spark, data_dir), "10 minutes", "5 minutes")
 
 
 def top_hot_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def top_hot_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The ranking window runs over one row per (day, device), not over readings.
     """
-    peaks = core.clean_readings(spark, data_dir).groupBy(utc_date(F.col("ts")).alias("date"), "device_id").agg(
+    peaks = core.clean_table(spark, data_dir).groupBy(utc_date(F.col("ts")).alias("date"), "device_id").agg(
         F.max("engine_temp").alias("max_engine_temp")
     )
     rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("max_engine_temp"), F.asc("device_id")))
@@ -51,7 +51,7 @@ def temp_anomaly_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     Device statistics are a grouped aggregate joined back, so no window holds
     a whole device.
     """
-    clean = core.clean_readings(spark, data_dir).select("device_id", "ts", "engine_temp")
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "engine_temp")
     stats = clean.groupBy("device_id").agg(
         F.avg("engine_temp").alias("device_mean"), F.stddev_pop("engine_temp").alias("device_std")
     )
@@ -115,7 +115,7 @@ def hourly_depot_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geo_grid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly heat map: readings, devices and mean speed per 0.01-degree cell."""
-    rows = core.clean_readings(spark, data_dir).where(
+    rows = core.clean_table(spark, data_dir).where(
         F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
     )
     return rows.groupBy(

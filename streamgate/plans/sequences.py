@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from streamgate.functions.numeric import haversine_km, on_globe
 from streamgate.functions.timefmt import seconds_between, utc_date
-from streamgate.operators.sequences import run_start, time_bucket, with_previous
+from streamgate.operators.sequences import run_start, sessionize, time_bucket, with_previous
 from streamgate.operators.smoothing import ewma
 from streamgate.plans import core, dims, layers, reports
 
@@ -26,14 +26,12 @@ DEVICE = ("device_id",)
 
 def _trips(clean: DataFrame) -> DataFrame:
     """Clean readings with ``trip_start``: a new trip after more than five minutes of silence."""
-    paired = with_previous(clean, DEVICE, "ts", (), time_bucket("ts"))
-    starts = F.col("prev_ts").isNull() | (seconds_between(F.col("ts"), F.col("prev_ts")) > TRIP_GAP_SECONDS)
-    return run_start(paired, DEVICE, "ts", starts, time_bucket("ts"), name="trip_start")
+    return sessionize(clean, DEVICE, "ts", TRIP_GAP_SECONDS * 1_000_000, time_bucket("ts"), name="trip_start")
 
 
 def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips (event-time sessions with a five-minute gap) per device."""
-    trips = _trips(core.clean_readings(spark, data_dir).select("device_id", "ts", "engine_temp"))
+    trips = _trips(core.clean_table(spark, data_dir).select("device_id", "ts", "engine_temp"))
     return trips.groupBy("device_id", "trip_start").agg(
         F.max("ts").alias("trip_end"), F.count(F.lit(1)).alias("readings"), F.max("engine_temp").alias("max_engine_temp")
     )
@@ -41,7 +39,7 @@ def device_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance, duration, mean speed and fuel used per trip."""
-    clean = core.clean_readings(spark, data_dir).select("device_id", "ts", "speed", "fuel_pct", "latitude", "longitude")
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "speed", "fuel_pct", "latitude", "longitude")
     trips = _trips(clean)
     legs = with_previous(trips, DEVICE, "ts", ("latitude", "longitude", "trip_start"), time_bucket("ts"))
     same_trip = F.col("prev_trip_start") == F.col("trip_start")
@@ -77,7 +75,7 @@ def depot_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _breaching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings of listed vehicles flagged ``breach`` against the current limit."""
-    clean = core.clean_readings(spark, data_dir).select("device_id", "ts", "engine_temp")
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "engine_temp")
     limits = dims.vehicle_current(spark, data_dir).select("device_id", "max_safe_temp")
     joined = clean.join(limits, "device_id")
     return joined.withColumn("breach", F.coalesce(F.col("engine_temp") > F.col("max_safe_temp"), F.lit(False)))
@@ -106,7 +104,7 @@ def first_alert_per_episode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fuel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = core.clean_readings(spark, data_dir).select("device_id", "ts", "fuel_pct").where(F.col("fuel_pct").isNotNull())
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "fuel_pct").where(F.col("fuel_pct").isNotNull())
     return with_previous(clean, DEVICE, "ts", ("fuel_pct",), time_bucket("ts"))
 
 
@@ -130,7 +128,7 @@ def fuel_burn_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive on-globe readings whose implied travel speed exceeds 300 km/h."""
-    clean = core.clean_readings(spark, data_dir).select("device_id", "ts", "latitude", "longitude")
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "latitude", "longitude")
     located = clean.where(on_globe(F.col("latitude"), F.col("longitude")))
     pairs = with_previous(located, DEVICE, "ts", ("latitude", "longitude"), time_bucket("ts"))
     gap_h = seconds_between(F.col("ts"), F.col("prev_ts")) / F.lit(3600.0)
@@ -143,7 +141,7 @@ def gps_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temp_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponentially weighted engine temperature per device (alpha 0.2), one row per reading."""
-    clean = core.clean_readings(spark, data_dir).select("device_id", "ts", "engine_temp")
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "engine_temp")
     return ewma(clean, "device_id", "ts", "engine_temp", EWMA_ALPHA, time_bucket("ts")).select(
         "device_id", "ts", "engine_temp", "ewma"
     )

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from streamgate.operators.sequences import run_start, time_bucket, with_previous
+from streamgate.operators.sequences import run_start, sessionize, time_bucket, with_previous
 from streamgate.operators.smoothing import ewma
 from streamgate.operators.windows import forward_max
 
@@ -66,6 +66,23 @@ def test_run_start_sessions(series):
     assert (pd.to_datetime(merged.want) == pd.to_datetime(merged.trip_start)).all()
 
 
+def test_sessionize_matches_brute_force(series):
+    df, pdf = series
+    got = sessionize(df, ("device_id",), "ts", 300_000_000, time_bucket("ts", MINUTE), name="trip_start").toPandas()
+    expect = []
+    for device, g in pdf.groupby("device_id"):
+        current, prev = None, None
+        for t in g.ts:
+            if prev is None or (t - prev) > timedelta(minutes=5):
+                current = t
+            expect.append((device, t, current))
+            prev = t
+    want = pd.DataFrame(expect, columns=["device_id", "ts", "want"])
+    merged = want.merge(got, on=["device_id", "ts"])
+    assert len(merged) == len(pdf) == len(got)
+    assert (pd.to_datetime(merged.want) == pd.to_datetime(merged.trip_start)).all()
+
+
 def test_ewma_matches_recurrence(series):
     df, pdf = series
     got = ewma(df, "device_id", "ts", "temp", 0.2, time_bucket("ts", MINUTE)).toPandas()
