@@ -308,3 +308,48 @@ SELECT ts AT TIME ZONE 'UTC' AS ts, device_id, engine_temp, max_safe_temp, speed
        make, model, depot, driver_id, driver_name
 FROM named WHERE rn = 1
 """
+
+VEHICLE_CHANGES_SQL = f"""
+WITH versions AS ({VEHICLE_HISTORY_SQL}),
+paired AS (
+    SELECT device_id, valid_from AS changed_at,
+           lag(make) OVER w AS o_make, make AS n_make, lag(model) OVER w AS o_model, model AS n_model,
+           lag(vehicle_class) OVER w AS o_class, vehicle_class AS n_class,
+           CAST(lag(year) OVER w AS VARCHAR) AS o_year, CAST(year AS VARCHAR) AS n_year,
+           lag(depot) OVER w AS o_depot, depot AS n_depot, lag(driver_id) OVER w AS o_driver, driver_id AS n_driver,
+           CAST(lag(max_safe_temp) OVER w AS VARCHAR) AS o_limit, CAST(max_safe_temp AS VARCHAR) AS n_limit,
+           lag(valid_from) OVER w AS prev_from
+    FROM versions WINDOW w AS (PARTITION BY device_id ORDER BY valid_from)
+), changes AS (
+    SELECT device_id, changed_at, 'make' AS column_name, o_make AS old_value, n_make AS new_value FROM paired WHERE prev_from IS NOT NULL
+    UNION ALL SELECT device_id, changed_at, 'model', o_model, n_model FROM paired WHERE prev_from IS NOT NULL
+    UNION ALL SELECT device_id, changed_at, 'vehicle_class', o_class, n_class FROM paired WHERE prev_from IS NOT NULL
+    UNION ALL SELECT device_id, changed_at, 'year', o_year, n_year FROM paired WHERE prev_from IS NOT NULL
+    UNION ALL SELECT device_id, changed_at, 'depot', o_depot, n_depot FROM paired WHERE prev_from IS NOT NULL
+    UNION ALL SELECT device_id, changed_at, 'driver_id', o_driver, n_driver FROM paired WHERE prev_from IS NOT NULL
+    UNION ALL SELECT device_id, changed_at, 'max_safe_temp', o_limit, n_limit FROM paired WHERE prev_from IS NOT NULL
+)
+SELECT * FROM changes WHERE old_value IS DISTINCT FROM new_value
+"""
+
+_INFER_COLUMN_SQL = """
+    SELECT '{dataset}' AS dataset, CAST({position} AS INTEGER) AS position, '{column}' AS column_name,
+           CASE WHEN count(*) FILTER (WHERE trim({column}) <> '') = 0 THEN 'string'
+                WHEN count(*) FILTER (WHERE trim({column}) <> '' AND NOT (regexp_matches(trim({column}), '^[+-]?[0-9]+$')
+                                      AND TRY_CAST(trim({column}) AS INTEGER) IS NOT NULL)) = 0 THEN 'int'
+                WHEN count(*) FILTER (WHERE trim({column}) <> '' AND NOT (regexp_matches(trim({column}), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                                      AND TRY_CAST(trim({column}) AS DATE) IS NOT NULL)) = 0 THEN 'date'
+                ELSE 'string' END AS inferred_type
+    FROM {table}
+"""
+
+CSV_SCHEMA_INFERENCE_SQL = "\nUNION ALL\n".join(
+    [
+        _INFER_COLUMN_SQL.format(dataset="vehicles", position=i, column=c, table="vehicle_landing")
+        for i, c in enumerate(dim.VEHICLE_COLUMNS, start=1)
+    ]
+    + [
+        _INFER_COLUMN_SQL.format(dataset="drivers", position=i, column=c, table="driver_landing")
+        for i, c in enumerate(dim.DRIVER_COLUMNS, start=1)
+    ]
+)
