@@ -184,3 +184,14 @@ latest AS (SELECT max(ts) AS t FROM ({layers.CLEAN_READINGS_SQL}))
 SELECT health.* FROM health, latest
 WHERE epoch_us(window_end) <= floor(epoch_us(latest.t) / 1000) * 1000 - 900000000
 """
+
+FULL_REFRESH_SQL = f"""
+SELECT 'telemetry_raw' AS table_name, 'bronze' AS layer, (SELECT count(*) FROM telemetry_messages) AS row_count, 'bronze' AS quality
+UNION ALL SELECT 'telemetry', 'silver', (SELECT count(*) FROM ({layers.CLEAN_READINGS_SQL})), 'silver'
+UNION ALL SELECT 'telemetry_quarantine', 'silver', (SELECT count(*) FROM ({layers.QUARANTINE_SQL})), 'silver'
+UNION ALL SELECT 'vehicles', 'silver', (SELECT count(*) FROM vehicle_landing WHERE device_id IS NOT NULL), NULL
+UNION ALL SELECT 'drivers', 'silver', (SELECT count(*) FROM driver_landing WHERE driver_id IS NOT NULL), NULL
+UNION ALL SELECT 'device_health', 'gold', (SELECT count(*) FROM ({STREAM_DEVICE_HEALTH_SQL})), 'gold'
+UNION ALL SELECT 'overheat_alerts', 'gold', (SELECT count(*) FROM ({layers.OVERHEAT_ALERTS_SQL})), 'gold'
+UNION ALL SELECT 'fleet_daily_summary', 'gold', (SELECT count(*) FROM ({layers.FLEET_DAILY_SUMMARY_SQL})), 'gold'
+"""
