@@ -78,11 +78,25 @@ VEHICLE_CSV = landing.text_schema(list(dimensions.VEHICLE_COLUMNS))
 DRIVER_CSV = landing.text_schema(list(dimensions.DRIVER_COLUMNS))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
 @dataclass
 class RefreshOptions:
+    """How a refresh runs.
+
+    ``available_now`` processes what is available and stops (a triggered
+    refresh); otherwise queries keep running on a processing-time trigger.
+    ``rocksdb_state`` keeps dedup and window state in RocksDB instead of the
+    JVM heap, for key counts that do not fit in memory; like the shuffle
+    partition count, it is fixed when a checkpoint is first created.
+    """
+
     gate_first: bool = False
     include_unknown: bool = False
     available_now: bool = True
+    rocksdb_state: bool = False
     metrics: dict[str, int] = field(default_factory=dict)
 
 
@@ -147,7 +161,10 @@ class Refresh:
     def _run(self, name: str, stream: DataFrame, output_mode: str = "append", no_data_batches: bool = True) -> list[dict]:
         conf = self.spark.conf
         previous = conf.get(NO_DATA_BATCHES, "true")
+        previous_provider = conf.get(STATE_PROVIDER, None)
         conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
+        if self.options.rocksdb_state:
+            conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
         try:
             query = start_append(
                 stream,
@@ -159,6 +176,11 @@ class Refresh:
             )
         finally:
             conf.set(NO_DATA_BATCHES, previous)
+            if self.options.rocksdb_state:
+                if previous_provider is None:
+                    conf.unset(STATE_PROVIDER)
+                else:
+                    conf.set(STATE_PROVIDER, previous_provider)
         progress = run_to_end(query)
         self.lake.publish(name, SCHEMAS[name])
         return progress

@@ -95,3 +95,14 @@ def test_kafka_options():
     assert opts["startingOffsets"] == "earliest" and opts["failOnDataLoss"] == "false"
     assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "PLAIN"
     assert "PlainLoginModule" in opts["kafka.sasl.jaas.config"] and not opts["kafka.sasl.jaas.config"].startswith("kafkashaded")
+
+
+def test_rocksdb_state_store_gives_the_same_clean_rows(spark):
+    from streamgate.streaming.refresh import RefreshOptions
+
+    lake = _lake(spark)
+    payloads = [reading("a", "2024-01-01T10:00:00Z"), reading("a", "2024-01-01T10:00:00Z"), reading("b", "2024-01-01T10:30:00Z")]
+    _deliver(spark, lake, 0, payloads, start="2024-01-02 00:00:00")
+    refresh = Refresh(lake, read_landed_records(spark, lake.landing("topic")), RefreshOptions(rocksdb_state=True))
+    refresh.clean_from_topic()
+    assert sorted(r["device_id"] for r in refresh.table("telemetry").collect()) == ["a", "b"]
