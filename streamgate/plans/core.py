@@ -57,20 +57,23 @@ def drivers_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-minute device health over all clean readings, open windows included."""
-    return layers.device_health(clean_readings(spark, data_dir))
+    """Ten-minute device health over all clean readings, open windows included.
+
+    This and the other report-layer jobs read the stored clean table (see ``clean_table``).
+    """
+    return layers.device_health(clean_table(spark, data_dir))
 
 
 def overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for readings above their vehicle's limit, enriched with vehicle and driver."""
     return layers.overheat_alerts(
-        clean_readings(spark, data_dir), vehicles_ingest(spark, data_dir), drivers_ingest(spark, data_dir)
+        clean_table(spark, data_dir), vehicles_ingest(spark, data_dir), drivers_ingest(spark, data_dir)
     )
 
 
 def fleet_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily depot figures recomputed from all clean readings and vehicles."""
-    return layers.fleet_daily_summary(clean_readings(spark, data_dir), vehicles_ingest(spark, data_dir))
+    return layers.fleet_daily_summary(clean_table(spark, data_dir), vehicles_ingest(spark, data_dir))
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +85,7 @@ def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings off the globe (or without coordinates), which the clean table keeps."""
-    return layers.location_warnings(clean_readings(spark, data_dir))
+    return layers.location_warnings(clean_table(spark, data_dir))
 
 
 # Reference SQL (DuckDB, input tables registered as views under their names)
