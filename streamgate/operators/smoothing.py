@@ -6,8 +6,8 @@ a whole key:
 
 1. inside each (key, bucket), in order, the local average ``L_j`` started from
    zero and the decay ``(1 - a)^j``;
-2. per key, over one summary row per bucket, the average carried into each
-   bucket; then ``e_j = (1 - a)^j * carry + L_j``.
+2. per key, over one summary row per bucket (computed by Spark from the rows),
+   the average carried into each bucket; then ``e_j = (1 - a)^j * carry + L_j``.
 
 The first pass is bounded by the bucket width; the second touches one row per
 bucket.
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,9 +76,16 @@ def ewma(df: DataFrame, key: str, order: str, value: str, alpha: float, bucket:
         .sortWithinPartitions(key, "_bucket", order)
         .mapInPandas(_local_pass(key, value, alpha), schema)
     )
-    summary = local.groupBy(key, "_bucket").agg(
-        F.count(F.lit(1)).alias("_m"),
-        F.max(F.struct(F.col(order), F.col("_local")))["_local"].alias("_last_local"),
+    # Per-bucket summary from the rows themselves (not from the Python pass,
+    # which then runs once): its size, first value and final local average,
+    # L_m = a * sum_k x_k (1 - a)^(m - k), whose weights never exceed one.
+    in_bucket = Window.partitionBy(key, "_bucket")
+    ranked = b.withColumn("_k", F.row_number().over(in_bucket.orderBy(order))).withColumn(
+        "_m", F.count(F.lit(1)).over(in_bucket)
+    )
+    summary = ranked.groupBy(key, "_bucket").agg(
+        F.max("_m").alias("_m"),
+        (F.lit(alpha) * F.sum(F.col(value) * F.pow(F.lit(1.0 - alpha), F.col("_m") - F.col("_k")))).alias("_last_local"),
         F.min(F.struct(F.col(order), F.col(value)))[value].cast("double").alias("_first_x"),
     ).withColumnRenamed(key, "_key")
     carry_schema = "_key string, _bucket long, _carry double"
