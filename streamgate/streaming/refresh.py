@@ -190,10 +190,33 @@ class Refresh:
 
     def dimension(self, name: str) -> list[dict]:
         csv_schema, typed = (VEHICLE_CSV, dimensions.typed_vehicles) if name == "vehicles" else (DRIVER_CSV, dimensions.typed_drivers)
+        key = "device_id" if name == "vehicles" else "driver_id"
+        rule = "has_device_id" if name == "vehicles" else "has_driver_id"
         lines = self.spark.readStream.options(**landing.CSV_OPTIONS).option("recursiveFileLookup", "true").schema(csv_schema).csv(
             self.lake.landing(name)
         )
-        return self._run(name, typed(lines))
+        observed = lines.observe(
+            f"{name}_rules",
+            F.count_if(F.col(key).isNotNull()).alias(f"{rule}_passed"),
+            F.count_if(F.col(key).isNull()).alias(f"{rule}_failed"),
+        )
+        progress = self._run(name, typed(observed))
+        _sum_metrics(progress, self.options.metrics)
+        return progress
+
+    def rule_report(self) -> DataFrame:
+        """Pass and fail counts per named rule, summed over the micro-batches this refresh ran."""
+        m = self.options.metrics
+        rows = [
+            (rule, table, action, int(m.get(f"{rule}_passed", 0)), int(m.get(f"{rule}_failed", 0)))
+            for rule, table, action in (
+                ("valid_record", "telemetry", "drop"),
+                ("plausible_location", "telemetry", "warn"),
+                ("has_device_id", "vehicles", "drop"),
+                ("has_driver_id", "drivers", "drop"),
+            )
+        ]
+        return self.spark.createDataFrame(rows, "rule_name string, table_name string, action string, passed bigint, failed bigint")
 
     def clean(self) -> list[dict]:
         raw = self.lake.read_stream("telemetry_raw", RAW_SCHEMA)

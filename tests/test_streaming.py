@@ -106,3 +106,14 @@ def test_rocksdb_state_store_gives_the_same_clean_rows(spark):
     refresh = Refresh(lake, read_landed_records(spark, lake.landing("topic")), RefreshOptions(rocksdb_state=True))
     refresh.clean_from_topic()
     assert sorted(r["device_id"] for r in refresh.table("telemetry").collect()) == ["a", "b"]
+
+
+def test_refresh_reports_rule_metrics_like_the_batch_job(spark, small_dir):
+    from streamgate.plans import core
+    from streamgate.streaming import jobs
+
+    lake = jobs.new_lake(spark, "rules")
+    refresh = jobs.refresh_once(spark, small_dir, lake)
+    streamed = {r["rule_name"]: (r["passed"], r["failed"]) for r in refresh.rule_report().collect()}
+    batch = {r["rule_name"]: (r["passed"], r["failed"]) for r in core.rule_metrics(spark, small_dir).collect()}
+    assert streamed == batch
