@@ -117,3 +117,17 @@ def test_refresh_reports_rule_metrics_like_the_batch_job(spark, small_dir):
     streamed = {r["rule_name"]: (r["passed"], r["failed"]) for r in refresh.rule_report().collect()}
     batch = {r["rule_name"]: (r["passed"], r["failed"]) for r in core.rule_metrics(spark, small_dir).collect()}
     assert streamed == batch
+
+
+def test_table_catalog_lists_the_published_tables(spark, small_dir):
+    from streamgate.streaming import jobs
+
+    rows = {r["table_name"]: r for r in jobs.table_catalog(spark, small_dir).collect()}
+    counts = {"telemetry_raw": 5, "telemetry": 8, "telemetry_quarantine": 9, "vehicles": 8, "drivers": 4,
+              "device_health": 8, "overheat_alerts": 12, "fleet_daily_summary": 6}
+    assert {name: r["column_count"] for name, r in rows.items()} == counts
+    for name, r in rows.items():
+        assert r["comment"]
+        expected = None if name in ("vehicles", "drivers") else r["namespace"]
+        assert r["quality"] == expected
+    assert rows["telemetry_raw"]["namespace"] == "bronze" and rows["overheat_alerts"]["namespace"] == "gold"
