@@ -147,6 +147,25 @@ def temp_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+STUCK_MIN_READINGS = 10
+
+
+def sensor_stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of at least ten consecutive readings of a device with the very same engine temperature.
+
+    A stuck or saturated sensor (for example one pinned at its ceiling)
+    passes every range rule; a long run of identical values gives it away.
+    """
+    clean = core.clean_table(spark, data_dir).select("device_id", "ts", "engine_temp")
+    paired = with_previous(clean, DEVICE, "ts", ("engine_temp",), time_bucket("ts"))
+    starts = F.col("prev_ts").isNull() | ~F.col("prev_engine_temp").eqNullSafe(F.col("engine_temp"))
+    runs = run_start(paired, DEVICE, "ts", starts, time_bucket("ts"), name="run_start")
+    return (
+        runs.groupBy("device_id", "run_start")
+        .agg(F.max("ts").alias("run_end"), F.count(F.lit(1)).alias("readings"), F.first("engine_temp").alias("engine_temp"))
+        .where(F.col("readings") >= STUCK_MIN_READINGS)
+    )
+
 # Reference SQL (DuckDB, input tables registered as views under their names)
 # stating what the sequence reports return, by plain windows over whole
 # devices (fine for checking, not how the jobs run); tests compare with it.
@@ -251,3 +270,17 @@ GPS_JUMPS_SQL = _WITH + """
 SELECT device_id, ts AT TIME ZONE 'UTC' AS ts, prev_ts AT TIME ZONE 'UTC' AS prev_ts, distance_km, distance_km / gap_h AS implied_kmh
 FROM scored WHERE distance_km / gap_h > 300
 """
+
+SENSOR_STUCK_VALUES_SQL = _WITH + """
+, marked AS (
+    SELECT device_id, ts, engine_temp,
+           CASE WHEN lag(ts) OVER w IS NULL OR lag(engine_temp) OVER w IS DISTINCT FROM engine_temp THEN 1 ELSE 0 END AS starts
+    FROM clean WINDOW w AS (PARTITION BY device_id ORDER BY ts)
+), runs AS (
+    SELECT *, max(CASE WHEN starts = 1 THEN ts END) OVER (PARTITION BY device_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS run_start
+    FROM marked
+)
+SELECT device_id, run_start AT TIME ZONE 'UTC' AS run_start, max(ts) AT TIME ZONE 'UTC' AS run_end, count(*) AS readings,
+       any_value(engine_temp) AS engine_temp
+FROM runs GROUP BY device_id, run_start HAVING count(*) >= 10
+"""
