@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -24,12 +25,15 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for tables, checkpoints and landing files written by jobs.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session names none (a local run
-    or a test) is a fresh local folder created and registered as that setting.
+    every executor can reach.  Only when the session names none and runs on one
+    machine (a local run or a test) is a fresh local folder created and
+    registered as that setting; on a cluster that would lose data.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^,]*(,\s*\d+)?\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the whole cluster shares")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="streamgate-"))
         root = sc.getCheckpointDir()
     return root.rstrip("/")
@@ -38,3 +42,14 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A path under the storage root that no earlier run has used (created by its first writer)."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows to a new folder on the shared storage and read them back.
+
+    Later steps then survive the loss of an executor without repeating the
+    step, and can read it several times, each time only the columns they use.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
