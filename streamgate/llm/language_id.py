@@ -8,6 +8,7 @@ how sure that is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from streamgate.llm.tables import read_table
 
 UNDETERMINED = "und"
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
 _PREDICTED = "doc_id long, lang_pred string, score double, accepted boolean"
 
 
@@ -39,7 +41,12 @@ def language_samples(
         .groupBy("lang")
         .agg(F.array_join(F.array_sort(F.collect_list("text")), "\n").alias("text"))
     )
-    return {row["lang"]: row["text"].lower().encode() for row in sample.collect()}
+    return {row["lang"]: _letters(row["text"]) for row in sample.collect()}
+
+
+def _letters(text: str) -> bytes:
+    """Lower-case words with single spaces between them: case, digits and symbols say little about a language."""
+    return _NOT_LETTERS.sub(" ", text.lower()).encode()
 
 
 @lru_cache(maxsize=4)
@@ -65,7 +72,7 @@ def _classify(samples: tuple[tuple[str, bytes], ...], level: int, margin: float)
                     langs.append(UNDETERMINED)
                     scores.append(0.0)
                     continue
-                data = text.lower().encode()
+                data = _letters(text)
                 sizes = sorted((len(c.compress(data)), lang) for lang, c in compressors)
                 langs.append(sizes[0][1])
                 scores.append(1.0 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0)

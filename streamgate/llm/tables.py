@@ -1,23 +1,9 @@
-"""Reading the text tables, and results kept on shared storage between steps."""
+"""Reading the text tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamgate.session import new_run_dir
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a step's rows to a new folder on the shared storage and read them back.
-
-    Later steps then survive the loss of an executor without repeating the
-    step, and can read it several times, each time only the columns they use.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
