@@ -7,7 +7,9 @@ points, whose nodes keep the largest count of each group below them, find the
 pairs that could be similar enough, and those are verified on the full sets.
 
 Which documents meet in one tree follows from an order of all n-grams: two sets
-with the required similarity share at least one of the first few of each.
+with the required similarity share at least one of the first few of each.  The
+order starts with the longest n-grams, which hold rare words, so documents that
+are not similar seldom meet.
 """
 
 from __future__ import annotations
@@ -36,9 +38,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
-    """The sorted 64-bit hashes of a text's distinct runs of ``width`` words.
+    """The sorted 64-bit codes of a text's distinct runs of ``width`` words.
 
-    Words are what lies between ASCII white space, with A-Z in lower case.  A
+    The high byte of a code falls with the length of the run, the rest is a
+    hash, so longer runs come first.  Words are what lies between ASCII white space, with A-Z in lower case.  A
     text with fewer words is one run; one without words has none.
     """
     from pandas.util import hash_array
@@ -48,10 +51,13 @@ def shingles(text: str | None, width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     hashes = hash_array(np.array(words, dtype=object), categorize=False)
     width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    runs, letters = np.full(len(words) - width + 1, width, np.uint64), 0
     for i in range(width):
-        runs = _mixed(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(hashes) - width + 1 + i])
-    return np.unique(runs)
+        here = slice(i, len(words) - width + 1 + i)
+        runs = _mixed(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[here])
+        letters = letters + lengths[here]
+    return np.unique((255 - np.minimum(letters, 255)).astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8))
 
 
 def _node(grams: np.ndarray) -> int:
@@ -69,11 +75,10 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64)))
 
 
-def _describe(width: int, percent: int, shared, what: str):
+def _describe(width: int, percent: int, what: str):
     """Turn texts into rows of _SETS, _POINTS or whole n-gram sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = shared.value if shared else np.empty(0, np.uint64)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
@@ -83,10 +88,7 @@ def _describe(width: int, percent: int, shared, what: str):
                     yield pa.RecordBatch.from_arrays([part.column(0), nodes, sizes], names=["doc_id", "node", "n"])
                 elif what == "points":
                     counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes() for s in sets]
-                    first = []
-                    for s in sets:
-                        is_common = common[np.minimum(np.searchsorted(common, s), len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
-                        first.append(np.concatenate([s[~is_common], s[is_common]])[: _first_few(len(s), percent) if len(s) else 0])
+                    first = [s[: _first_few(len(s), percent)] if len(s) else s for s in sets]
                     yield pa.RecordBatch.from_arrays(
                         [nodes, part.column(0), sizes, pa.array(counts, pa.binary()), _lists(first)], names=["node", "first_id", "n", "counts", "first"]
                     )
@@ -149,20 +151,8 @@ def _links(percent: int):
     return links
 
 
-def _common_grams(docs: DataFrame, width: int, rows: int, share: float) -> np.ndarray:
-    """N-grams that occur in more than ``share`` of a sample of about ``rows`` texts.
-
-    They go last in the order of n-grams, which keeps trees small.  Any order
-    gives the same result, so a sample is enough.
-    """
-    total = docs.count()
-    sample = docs.sample(fraction=min(1.0, rows / max(total, 1)), seed=1).mapInArrow(_describe(width, 100, None, "grams"), "node long, grams array<long>")
-    counted = sample.select(F.explode("grams").alias("gram")).groupBy("gram").count().where(F.col("count") > max(10.0, share * min(rows, total)))
-    return np.sort(np.array([row["gram"] for row in counted.select("gram").toLocalIterator()], np.int64).view(np.uint64))
-
-
 def similar_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90, sample_rows: int = 10_000,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90,
     tree_grams: int = 3_000_000, broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Group documents that links of similar word n-gram sets connect.
@@ -180,12 +170,10 @@ def similar_groups(
     n-grams.  Trees with more than ``tree_grams`` n-grams are cut into pages, and
     every pair of pages is searched in a task of its own.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    common = spark.sparkContext.broadcast(_common_grams(rows, width, sample_rows, 0.002))
-    sets = stored(rows.mapInArrow(_describe(width, percent, None, "sets"), _SETS), "sets")
+    sets = stored(rows.mapInArrow(_describe(width, percent, "sets"), _SETS), "sets")
 
-    points = rows.mapInArrow(_describe(width, percent, common, "points"), _POINTS).where("n > 0").groupBy("node")
+    points = rows.mapInArrow(_describe(width, percent, "points"), _POINTS).where("n > 0").groupBy("node")
     points = stored(points.agg(F.min("first_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "counts", "first"))), "points")
     keys = points.select("node", F.explode("first").alias("key"))
     leaders = keys.groupBy("key").agg(F.min("node").alias("tree"), F.max("node").alias("last")).where("tree != last").select("key", "tree")
@@ -197,7 +185,7 @@ def similar_groups(
     if met.count() <= broadcast_rows:
         wanted = F.broadcast(wanted)
     texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
-    grams = texts.mapInArrow(_describe(width, percent, None, "grams"), "node long, grams array<long>")
+    grams = texts.mapInArrow(_describe(width, percent, "grams"), "node long, grams array<long>")
     whole = stored(grams.join(met.select("node"), "node", "left_semi").dropDuplicates(["node"]), "grams")
 
     members = trees.join(points.select("node", "n", "counts"), "node")
