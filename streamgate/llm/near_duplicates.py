@@ -25,9 +25,8 @@ from streamgate.llm.tables import read_table
 from streamgate.operators.components import connected_components
 from streamgate.session import stored
 
-GROUPS = 64
-_SETS = "doc_id long, node long, n long"
-_POINTS = "node long, first_id long, n long, counts binary, first array<long>"
+GROUPS = 128
+_SETS = "doc_id long, node long, n long, counts binary, first array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -76,24 +75,23 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
 
 
 def _describe(width: int, percent: int, what: str):
-    """Turn texts into rows of _SETS, _POINTS or whole n-gram sets."""
+    """Turn texts into the rows of _SETS, or into whole n-gram sets."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
                 sets = [shingles(value.as_py(), width) for value in part.column(1)]
-                nodes, sizes = pa.array([_node(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64())
-                if what == "sets":
-                    yield pa.RecordBatch.from_arrays([part.column(0), nodes, sizes], names=["doc_id", "node", "n"])
-                elif what == "points":
-                    counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes() for s in sets]
-                    first = [s[: _first_few(len(s), percent)] if len(s) else s for s in sets]
-                    yield pa.RecordBatch.from_arrays(
-                        [nodes, part.column(0), sizes, pa.array(counts, pa.binary()), _lists(first)], names=["node", "first_id", "n", "counts", "first"]
-                    )
-                else:
+                nodes = pa.array([_node(s) for s in sets], pa.int64())
+                if what == "grams":
                     yield pa.RecordBatch.from_arrays([nodes, _lists(sets)], names=["node", "grams"])
+                    continue
+                counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes() for s in sets]
+                first = [s[: _first_few(len(s), percent)] if len(s) else s for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(first)],
+                    names=["doc_id", "node", "n", "counts", "first"],
+                )
 
     return describe
 
@@ -124,24 +122,48 @@ class CountTree:
         return self.order[at[np.argsort(-bound, kind="stable")]]
 
 
+def _tree(table: pa.Table) -> CountTree:
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int32)
+    return CountTree(counts, table["n"].to_numpy())
+
+
+def _across(sides: np.ndarray, one: int, near: np.ndarray) -> np.ndarray:
+    """Within one page (side 0) all pairs count; between two pages only those of different sides."""
+    return near[near != one] if sides[one] == 0 else near[sides[near] != sides[one]]
+
+
+def _with_neighbours(percent: int):
+    """Keep the points of a tree that have a possible partner in it."""
+
+    def keep(table: pa.Table) -> pa.Table:
+        tree, sides = _tree(table), table["side"].to_numpy()
+        kept = np.zeros(len(sides), bool)
+        for one in range(len(sides)):
+            if not kept[one]:
+                near = _across(sides, one, tree.search(tree.counts[one], int(tree.sizes[one]), percent))
+                kept[near] = True
+                kept[one] = len(near) > 0
+        return table.filter(pa.array(kept))
+
+    return keep
+
+
 def _links(percent: int):
     """Links that join the sets of one tree into groups; pairs that others already connect need no check."""
 
     def links(table: pa.Table) -> pa.Table:
-        nodes, sides = table["node"].to_numpy(), table["side"].to_numpy()
-        sizes = table["n"].to_numpy()
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int64)
+        tree, nodes, sides = _tree(table), table["node"].to_numpy(), table["side"].to_numpy()
         grams = table["grams"].combine_chunks()
         values, ends = grams.values.to_numpy(), grams.offsets.to_numpy()
-        tree, group, found = CountTree(counts, sizes), np.arange(len(nodes)), []
+        group, found = np.arange(len(nodes)), []
         for one in tree.order.tolist():
-            near = tree.search(counts[one], int(sizes[one]), percent)
-            near = near[(group[near] != group[one]) & ((sides[near] != sides[one]) | (sides[one] == 0))]
+            near = _across(sides, one, tree.search(tree.counts[one], int(tree.sizes[one]), percent))
+            near = near[group[near] != group[one]]
             own = values[ends[one] : ends[one + 1]]
             while len(near):
                 other, near = near[0], near[1:]
                 shared = len(np.intersect1d(own, values[ends[other] : ends[other + 1]], assume_unique=True))
-                if 100 * shared >= percent * (sizes[one] + sizes[other] - shared):
+                if 100 * shared >= percent * (tree.sizes[one] + tree.sizes[other] - shared):
                     found.append((nodes[one], nodes[other]))
                     group[group == group[other]] = group[one]
                     near = near[group[near] != group[one]]
@@ -172,32 +194,30 @@ def similar_groups(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(rows.mapInArrow(_describe(width, percent, "sets"), _SETS), "sets")
-
-    points = rows.mapInArrow(_describe(width, percent, "points"), _POINTS).where("n > 0").groupBy("node")
-    points = stored(points.agg(F.min("first_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "counts", "first"))), "points")
+    points = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "counts", "first")))
+    points = stored(points, "points")
     keys = points.select("node", F.explode("first").alias("key"))
     leaders = keys.groupBy("key").agg(F.min("node").alias("tree"), F.max("node").alias("last")).where("tree != last").select("key", "tree")
     trees = stored(keys.join(leaders, "key").select("tree", "node").distinct(), "trees")
 
-    # Whole sets are made again from the texts, for the nodes that met another one only.
-    met = stored(trees.select("node").distinct().join(points.select("node", "first_id"), "node"), "met")
+    members = trees.join(points.select("node", "n", "counts"), "node")
+    pages = trees.join(points.select("node", "n"), "node").groupBy("tree").agg(F.ceil(F.sum("n") / tree_grams).cast("int").alias("pages"))
+    page = F.pmod(F.xxhash64("node"), F.col("pages")).cast("int")
+    others = F.transform(F.sequence(F.lit(0), F.col("pages") - 1), lambda i: F.struct(F.least(i, F.col("page")).alias("p"), F.greatest(i, F.col("page")).alias("q")))
+    side = F.when(F.col("pair.p") == F.col("pair.q"), 0).when(F.col("page") == F.col("pair.p"), 1).otherwise(2)
+    dealt = members.join(pages, "tree").withColumn("page", page).withColumn("pair", F.explode(others))
+    dealt = dealt.select("tree", "pair.p", "pair.q", side.alias("side"), "node", "n", "counts")
+    near = stored(dealt.groupBy("tree", "p", "q").applyInArrow(_with_neighbours(percent), dealt.schema), "near")
+
+    # Whole sets are made again from the texts, for the nodes with a possible partner only.
+    met = stored(near.select("node").distinct().join(points.select("node", "first_id"), "node"), "met")
     wanted = met.select(F.col("first_id").alias("doc_id")).distinct()
     if met.count() <= broadcast_rows:
         wanted = F.broadcast(wanted)
     texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     grams = texts.mapInArrow(_describe(width, percent, "grams"), "node long, grams array<long>")
-    whole = stored(grams.join(met.select("node"), "node", "left_semi").dropDuplicates(["node"]), "grams")
-
-    members = trees.join(points.select("node", "n", "counts"), "node")
-    pages = members.groupBy("tree").agg(F.ceil(F.sum("n") / tree_grams).cast("int").alias("pages"))
-    page = F.pmod(F.xxhash64("node"), F.col("pages")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("pages") - 1), lambda i: F.struct(F.least(i, F.col("page")).alias("p"), F.greatest(i, F.col("page")).alias("q")))
-    dealt = members.join(pages, "tree").withColumn("page", page).withColumn("pair", F.explode(others)).select(
-        "tree", "pair", "node", "n", "counts",
-        # Within one page all pairs count (side 0); between two pages only those of different sides.
-        F.when(F.col("pair.p") == F.col("pair.q"), 0).when(F.col("page") == F.col("pair.p"), 1).otherwise(2).alias("side"),
-    )
-    links = dealt.join(whole, "node").groupBy("tree", "pair").applyInArrow(_links(percent), "a long, b long")
+    whole = grams.join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    links = near.join(whole, "node").groupBy("tree", "p", "q").applyInArrow(_links(percent), "a long, b long")
     groups = connected_components(links)
 
     named = groups.join(points.select("node", "first_id"), "node")
