@@ -175,7 +175,7 @@ def _links(percent: int):
 
 def similar_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90,
-    tree_grams: int = 3_000_000, broadcast_rows: int = 1_000_000,
+    tree_grams: int = 3_000_000, tree_points: int = 2_000, broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Group documents that links of similar word n-gram sets connect.
 
@@ -189,8 +189,8 @@ def similar_groups(
 
     Documents with equal sets are one node from the start.  A node meets others
     in the tree of the smallest node with which it shares one of its first
-    n-grams.  Trees with more than ``tree_grams`` n-grams are cut into pages, and
-    every pair of pages is searched in a task of its own.
+    n-grams.  Trees with more than ``tree_points`` points or ``tree_grams`` n-grams are cut
+    into pages, and every pair of pages is searched on its own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(rows.mapInArrow(_describe(width, percent, "sets"), _SETS), "sets")
@@ -201,13 +201,14 @@ def similar_groups(
     trees = stored(keys.join(leaders, "key").select("tree", "node").distinct(), "trees")
 
     members = trees.join(points.select("node", "n", "counts"), "node")
-    pages = trees.join(points.select("node", "n"), "node").groupBy("tree").agg(F.ceil(F.sum("n") / tree_grams).cast("int").alias("pages"))
+    sizes = trees.join(points.select("node", "n"), "node").groupBy("tree").agg(F.sum("n").alias("n"), F.count("*").alias("points"))
+    pages = sizes.select("tree", F.ceil(F.greatest(F.col("n") / tree_grams, F.col("points") / tree_points)).cast("int").alias("pages"))
     page = F.pmod(F.xxhash64("node"), F.col("pages")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("pages") - 1), lambda i: F.struct(F.least(i, F.col("page")).alias("p"), F.greatest(i, F.col("page")).alias("q")))
     side = F.when(F.col("pair.p") == F.col("pair.q"), 0).when(F.col("page") == F.col("pair.p"), 1).otherwise(2)
     dealt = members.join(pages, "tree").withColumn("page", page).withColumn("pair", F.explode(others))
     dealt = dealt.select("tree", "pair.p", "pair.q", side.alias("side"), "node", "n", "counts")
-    near = stored(dealt.groupBy("tree", "p", "q").applyInArrow(_with_neighbours(percent), dealt.schema), "near")
+    near = stored(dealt.repartition("tree", "p", "q").groupBy("tree", "p", "q").applyInArrow(_with_neighbours(percent), dealt.schema), "near")
 
     # Whole sets are made again from the texts, for the nodes with a possible partner only.
     met = stored(near.select("node").distinct().join(points.select("node", "first_id"), "node"), "met")
@@ -217,7 +218,7 @@ def similar_groups(
     texts = rows.join(wanted, rows["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi")
     grams = texts.mapInArrow(_describe(width, percent, "grams"), "node long, grams array<long>")
     whole = grams.join(met.select("node"), "node", "left_semi").dropDuplicates(["node"])
-    links = near.join(whole, "node").groupBy("tree", "p", "q").applyInArrow(_links(percent), "a long, b long")
+    links = near.join(whole, "node").repartition("tree", "p", "q").groupBy("tree", "p", "q").applyInArrow(_links(percent), "a long, b long")
     groups = connected_components(links)
 
     named = groups.join(points.select("node", "first_id"), "node")
@@ -230,6 +231,16 @@ def similar_groups(
     )
 
 
+def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of each similar group, with all its columns.
+
+    Documents without words are groups of their own, and rows without an id stay.
+    """
+    groups = similar_groups(docs, id_col, text_col, width, percent)
+    extra = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(extra, id_col, "left_anti").select(*docs.columns)
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of documents that share 90% of their three-word runs."""
     return similar_groups(read_table(spark, data_dir, "documents"))
