@@ -109,7 +109,7 @@ def _match_bucket(table_bytes: int):
                 entry[2] += columns[4][i].as_py()
                 used += 8
             if over:
-                yield batch.take(pa.array(over))
+                yield pa.RecordBatch.from_arrays([c.take(pa.array(over)) for c in columns], names=[f.split()[0] for f in _MATCHED.split(", ")])
         for members, best, copies in table.values():
             n = len(members)
             yield _lines_up(_MATCHED, best_id=[best[0]] * n, best_row=[best[1]] * n, copies=[copies] * n, **{"class": members})

@@ -25,7 +25,9 @@ from streamgate.llm.tables import read_table
 from streamgate.operators.components import connected_components
 from streamgate.session import stored
 
-GROUPS = 128
+#: Groups that n-grams are counted in, and how many of them count as one in the first, cheaper comparison.
+GROUPS, FOLD = 512, 4
+_MOST = 65_535
 _SETS = "doc_id long, node long, n long, counts binary, first array<long>"
 
 
@@ -86,7 +88,8 @@ def _describe(width: int, percent: int, what: str):
                 if what == "grams":
                     yield pa.RecordBatch.from_arrays([nodes, _lists(sets)], names=["node", "grams"])
                     continue
-                counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.uint32).tobytes() for s in sets]
+                counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
+                counts = [np.minimum(c, _MOST).astype(np.uint16).tobytes() for c in counts]
                 first = [s[: _first_few(len(s), percent)] if len(s) else s for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(first)],
@@ -101,29 +104,33 @@ class CountTree:
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, fanout: int = 32):
         self.counts, self.sizes, self.fanout = counts, sizes, fanout
-        self.order = np.lexsort((counts.argmax(1), sizes))
-        self.levels = [(counts[self.order], sizes[self.order])]
+        self.folded = counts.reshape(len(counts), -1, FOLD).sum(2)
+        self.order = np.lexsort((self.folded.argmax(1), sizes))
+        self.levels = [(self.folded[self.order], sizes[self.order])]
         while len(self.levels[-1][1]) > fanout:
             tops, least = self.levels[-1]
             starts = np.arange(0, len(least), fanout)
             self.levels.append((np.maximum.reduceat(tops, starts), np.minimum.reduceat(least, starts)))
 
-    def search(self, counts: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Points that could share enough with a set, those with the largest bound first."""
+    def search(self, one: int, percent: int) -> np.ndarray:
+        """Points that could share enough with a given one, those with the largest bound first."""
+        size = self.sizes[one]
         at = np.arange(len(self.levels[-1][1]))
         for level in range(len(self.levels) - 1, -1, -1):
             tops, least = self.levels[level]
-            bound = np.minimum(tops[at], counts).sum(1)
-            near = bound * (100 + percent) >= percent * (size + least[at])
-            at, bound = at[near], bound[near]
+            at = at[np.minimum(tops[at], self.folded[one]).sum(1) * (100 + percent) >= percent * (size + least[at])]
             if level:
                 at = (at[:, None] * self.fanout + np.arange(self.fanout)).ravel()
                 at = at[at < len(self.levels[level - 1][1])]
-        return self.order[at[np.argsort(-bound, kind="stable")]]
+        found = self.order[at]
+        bound = np.minimum(self.counts[found], self.counts[one]).sum(1)
+        near = np.flatnonzero(bound * (100 + percent) >= percent * (size + self.sizes[found]))
+        return found[near[np.argsort(-bound[near], kind="stable")]]
 
 
 def _tree(table: pa.Table) -> CountTree:
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS).astype(np.int32)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS).astype(np.int32)
+    counts[counts == _MOST] = 2**31 // GROUPS - 1  # a full counter bounds nothing
     return CountTree(counts, table["n"].to_numpy())
 
 
@@ -140,7 +147,7 @@ def _with_neighbours(percent: int):
         kept = np.zeros(len(sides), bool)
         for one in range(len(sides)):
             if not kept[one]:
-                near = _across(sides, one, tree.search(tree.counts[one], int(tree.sizes[one]), percent))
+                near = _across(sides, one, tree.search(one, percent))
                 kept[near] = True
                 kept[one] = len(near) > 0
         return table.filter(pa.array(kept))
@@ -157,7 +164,7 @@ def _links(percent: int):
         values, ends = grams.values.to_numpy(), grams.offsets.to_numpy()
         group, found = np.arange(len(nodes)), []
         for one in tree.order.tolist():
-            near = _across(sides, one, tree.search(tree.counts[one], int(tree.sizes[one]), percent))
+            near = _across(sides, one, tree.search(one, percent))
             near = near[group[near] != group[one]]
             own = values[ends[one] : ends[one + 1]]
             while len(near):
