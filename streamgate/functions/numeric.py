@@ -14,10 +14,10 @@ def rounded_mean(value: Column, decimals: int = 1, input_scale: int = 6) -> Colu
     Values are scaled to integers with ``input_scale`` decimals (readings carry
     at most six), summed exactly as longs and divided in integer arithmetic, so
     the result does not depend on summation order and ties round the same way
-    on every engine.  NULLs are skipped; the result is NULL when there is no value.
+    on every engine.  NULL, NaN and infinite values are skipped; the result is NULL when there is no value.
     """
     unit = 10 ** (input_scale - decimals)
-    scaled = F.round(value * F.lit(float(10**input_scale))).cast("long")
+    scaled = F.round(value * F.lit(float(10**input_scale))).try_cast("long")
     total = F.sum(scaled)
     n = F.count(scaled)
     numerator = F.lit(2) * F.abs(total) + n * F.lit(unit)

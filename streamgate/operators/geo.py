@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamgate.operators.components import connected_components
 from streamgate.session import storage_root
 
 
@@ -63,14 +64,12 @@ def grid_density_clusters(
     cell: float,
     min_points: int,
     extra: Sequence[str] = (),
-    max_rounds: int = 100,
 ) -> DataFrame:
     """Grid-based density clustering: dense cells joined with their dense neighbours.
 
     Points fall into square cells of side ``cell``; a cell with at least
     ``min_points`` points is dense; dense cells that touch (8 neighbours) form
-    one cluster, found by min-label propagation over the cell graph (one
-    aggregation per round, rounds bounded by the cluster's width in cells).
+    one cluster, whatever its extent.
     Returns one row per dense cell with ``cluster_id`` and its point count;
     points in sparse cells are noise.
     """
@@ -83,20 +82,10 @@ def grid_density_clusters(
     dense = cells.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_points)
     dense = dense.withColumn("label", F.col("cx") * F.lit(1 << 31) + F.col("cy")).checkpoint()
     around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    neighbours = (
-        dense.select("cx", "cy", F.explode(around).alias("o"))
-        .select("cx", "cy", (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy"))
-        .join(dense.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy")), ["ncx", "ncy"])
-        .checkpoint()
+    touching = (
+        dense.select("label", (F.col("cx")).alias("x"), F.col("cy").alias("y"), F.explode(around).alias("o"))
+        .select("label", (F.col("x") + F.col("o.dx")).alias("cx"), (F.col("y") + F.col("o.dy")).alias("cy"))
+        .join(dense.select("cx", "cy", F.col("label").alias("next")), ["cx", "cy"])
     )
-    labels = dense.select("cx", "cy", "label")
-    for _ in range(max_rounds):
-        spread = neighbours.join(labels.select(F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), F.col("label").alias("nl")), ["ncx", "ncy"])
-        best = spread.groupBy("cx", "cy").agg(F.min("nl").alias("nl"))
-        updated = labels.join(best, ["cx", "cy"], "left").select(
-            "cx", "cy", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.coalesce("nl", "label") < F.col("label")).alias("_changed")
-        ).checkpoint()
-        labels = updated.drop("_changed")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    return dense.drop("label").join(labels, ["cx", "cy"]).withColumnRenamed("label", "cluster_id")
+    clusters = connected_components(touching.select("label", "next")).withColumnRenamed("node", "label")
+    return dense.join(clusters, "label", "left").select("cx", "cy", "n", F.coalesce("component", "label").alias("cluster_id"))

@@ -54,4 +54,5 @@ def exact_percentiles(
             for n in probabilities
         ],
     )
-    return counted.join(out, groups, "left").select(*groups, count_name, *probabilities.keys())
+    same_group = [counted[g].eqNullSafe(out[g]) for g in groups]
+    return counted.join(out, same_group, "left").select(*(counted[g] for g in groups), count_name, *probabilities.keys())

@@ -131,14 +131,17 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     per-bucket summary next to the detail rows), and many reports read the
     same input.  Rather than decoding and deduplicating the raw records again
     each time, they read this stored copy: it is written once under the
-    storage root, keyed by the input's path, size and modification time, and
+    storage root, keyed by the rules and by the path, size and modification time of every input file, and
     used only after its write has completed (its ``_SUCCESS`` marker exists).
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     source = jvm.org.apache.hadoop.fs.Path(inputs.table_path(data_dir, inputs.MESSAGES))
-    status = source.getFileSystem(conf).getFileStatus(source)
-    key = f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+    files, found = source.getFileSystem(conf).listFiles(source, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    key = "\n".join([str(clean_readings(spark, data_dir).semanticHash()), *sorted(found)])
     target = f"{storage_root(spark)}/clean-{hashlib.sha1(key.encode()).hexdigest()[:20]}"
     marker = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
     if not marker.getFileSystem(conf).exists(marker):

@@ -9,6 +9,8 @@ root and returns a batch read of what it wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ from streamgate.streaming.topic import read_landed_records
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker dump in ``data_dir`` as a stream from its earliest record."""
+    table = inputs.table_path(data_dir, inputs.MESSAGES)
+    if _path(spark, table)[0].getFileStatus(_path(spark, table)[1]).isDirectory():
+        return read_landed_records(spark, table)
     return read_landed_records(spark, data_dir, file_glob=f"{inputs.MESSAGES}.parquet")
 
 
@@ -39,8 +44,9 @@ def land_dimension_files(spark: SparkSession, lake: Lakehouse, dataset: str, lin
     landed = []
     # One row per landed file: a handful, bounded by how often files land.
     for row in files.orderBy("landed_at", "source_file").collect():
+        # Files of different folders may share a name, so the whole path tells them apart.
         stem = row["source_file"].rstrip("/").split("/")[-1]
-        target = f"{lake.landing(dataset)}/{stem}"
+        target = f"{lake.landing(dataset)}/{stem}-{hashlib.sha1(row['source_file'].encode()).hexdigest()[:12]}"
         if not _exists(spark, target):
             landing.export_csv(lines.where(F.col("source_file") == row["source_file"]).select(*columns), target)
         landed.append(target)
@@ -48,9 +54,14 @@ def land_dimension_files(spark: SparkSession, lake: Lakehouse, dataset: str, lin
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+    files, p = _path(spark, path)
+    return bool(files.exists(p))
+
+
+def _path(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, and the path in its terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def new_lake(spark: SparkSession, name: str) -> Lakehouse:
