@@ -21,9 +21,9 @@ WIRE_SCHEMA = T.StructType(
 def wire_fields(payload_text: Column) -> Column:
     """Payload text decoded once into a struct of the wire fields (``ts`` still text).
 
-    Text that is not one JSON object gives NULL in every field; an absent,
-    null or mistyped field is NULL on its own; a JSON number for
-    ``device_id`` becomes its text; NaN stays NaN.
+    Text that is not one JSON object gives NULL in every field, also when an
+    object comes first and something else follows; the decoder stops after the
+    first value, so the text is decoded as the one member of an outer object.
 
     Decoding is the dominant cost of every job, so the struct is produced by
     a generator (a one-element ``explode``).  Filters on decoded fields then
@@ -32,14 +32,36 @@ def wire_fields(payload_text: Column) -> Column:
     projection), while the plan stays deterministic, so Spark can still reuse
     a shuffle of the decoded rows when a job reads them twice.
     """
-    parsed = F.from_json(payload_text, WIRE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.explode(F.array(parsed))
+    outer = F.concat(F.lit('{"reading":'), payload_text, F.lit("}"))
+    schema = T.StructType([T.StructField("reading", WIRE_SCHEMA)])
+    parsed = F.from_json(outer, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.explode(F.array(parsed["reading"]))
 
 
-def typed_fields(wire: Column) -> list[Column]:
-    """The seven typed reading fields from a ``wire_fields`` struct; ``ts`` is NULL unless ISO-8601 date-time text."""
+def _sent_as(payload_text: Column, name: str, start: str) -> Column:
+    """Whether the value of a field begins with ``start``, a pattern, in the payload text."""
+    return payload_text.rlike(f'"{name}"\\s*:\\s*{start}')
+
+
+def typed_fields(wire: Column, payload_text: Column) -> list[Column]:
+    """The seven typed reading fields from a ``wire_fields`` struct and the text it was decoded from.
+
+    An absent, null or mistyped field is NULL on its own; a JSON number for
+    ``device_id`` becomes its text; NaN stays NaN; ``ts`` is NULL unless
+    ISO-8601 date-time text.  The decoder also turns a true, false, list or
+    object into text and a quoted "NaN" into a number.  Only values that look
+    like that are checked against the payload text.
+    """
+    device = wire["device_id"]
+    not_text = device.rlike(r"^(true$|false$|\{|\[)") & _sent_as(payload_text, "device_id", r"[tf\{\[]")
+
+    def measure(name: str) -> Column:
+        value = wire[name]
+        special = F.isnan(value) | (F.abs(value) == float("inf"))
+        return F.when(~(special & _sent_as(payload_text, name, '"')), value)
+
     return [
-        wire["device_id"].alias("device_id"),
+        F.when(~not_text, device).alias("device_id"),
         parse_iso_timestamp(wire["ts"]).alias("ts"),
-        *[wire[name].alias(name) for name in MEASURES],
+        *[measure(name).alias(name) for name in MEASURES],
     ]

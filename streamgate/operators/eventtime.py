@@ -34,6 +34,10 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 WATERMARK_SHIFT_DAYS = 36_525
 
 
+#: Setting that must be false while a query with a sort inside its micro-batches starts.
+SORTED_STREAMS = "spark.sql.streaming.unsupportedOperationCheck"
+
+
 def shifted(ts: Column) -> Column:
     return ts + F.make_interval(days=F.lit(WATERMARK_SHIFT_DAYS))
 
@@ -42,15 +46,22 @@ def unshifted(ts: Column) -> Column:
     return ts - F.make_interval(days=F.lit(WATERMARK_SHIFT_DAYS))
 
 
-def deduplicate_stream(df: DataFrame, keys: Sequence[str], time_col: str, delay: str) -> DataFrame:
+def deduplicate_stream(df: DataFrame, keys: Sequence[str], time_col: str, delay: str, order: Sequence[str]) -> DataFrame:
     """Streaming deduplication with an event-time watermark bounding the state.
 
-    Rows at or behind the watermark are dropped as late; the first row seen for
-    a key wins.  The key includes the event time, so state is evicted once the
+    Rows at or behind the watermark are dropped as late; the first row of a key
+    wins: that of the earliest micro-batch, and within one the first by
+    ``order``.  The key includes the event time, so state is evicted once the
     watermark passes it.
+
+    Rows are dealt by key as the deduplication needs them and sorted inside
+    each partition, so no further shuffle mixes them.  Spark refuses any sort
+    of a stream by default, although one within the partitions of a micro-batch
+    is well defined: start the query with ``SORTED_STREAMS`` set to false.
     """
     marked = df.withColumn("_event_time", shifted(F.col(time_col))).withWatermark("_event_time", delay)
-    return marked.dropDuplicates([*keys, "_event_time"]).drop("_event_time")
+    by = [*keys, "_event_time"]
+    return marked.repartition(*by).sortWithinPartitions(*by, *order).dropDuplicates(by).drop("_event_time")
 
 
 def window_health(

@@ -53,8 +53,9 @@ def parse(raw: DataFrame, payload: str = "raw_payload", keep: Sequence[str] = ("
     broker records directly.  Nothing is filtered and bad text never fails.
     """
     raw = spread_for_decode(raw.select(payload, *keep))
-    wire = raw.select(wire_fields(F.col(payload).cast("string")).alias("_wire"), *keep)
-    return wire.select(*typed_fields(F.col("_wire")), *keep)
+    text = F.col(payload).cast("string")
+    wire = raw.select(wire_fields(text).alias("_wire"), text.alias("_text"), *keep)
+    return wire.select(*typed_fields(F.col("_wire"), F.col("_text")), *keep)
 
 
 def parse_records(messages: DataFrame, clock: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -19,7 +19,7 @@ from streamgate.plans import layers
 from streamgate.session import new_run_dir, use_utc
 from streamgate.sources import inputs, landing
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
-from streamgate.streaming.refresh import SCHEMAS, Refresh
+from streamgate.streaming.refresh import Refresh
 from streamgate.streaming.topic import read_landed_records
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,42 +128,25 @@ def restart_no_new_input(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild clean and quarantine from the stored raw table after a rule fix.
-
-    The raw table is read in full in one batch; the rebuilt tables go to new
-    folders with new checkpoints (reset together), and those checkpoints are
-    advanced to the raw table's current end, so later refreshes append only
-    records captured after the rebuild.
-    """
+    """Rebuild clean and quarantine from the stored raw table after a rule fix."""
     lake = new_lake(spark, "backfill")
     refresh = refresh_once(spark, data_dir, lake)
-    rebuild(spark, lake)
-    refresh.clean()
-    refresh.quarantine()
+    rebuild(refresh)
     return refresh.table("telemetry")
 
 
-def rebuild(spark: SparkSession, lake: Lakehouse) -> None:
-    """Replace clean and quarantine with a batch recompute over the whole raw table."""
-    from streamgate.operators import quality
-    from streamgate.operators.eventtime import first_by
-    from streamgate.operators.messages import parse
-    from streamgate.streaming.refresh import RAW_SCHEMA
-
-    raw = lake.read("telemetry_raw", RAW_SCHEMA)
-    parsed = parse(raw, keep=("ingested_at", "event_hub_ts", "partition", "offset"))
-    kept = first_by(parsed, layers.READING_KEY, ("event_hub_ts", "partition", "offset"))
-    clean = quality.keep_valid(kept).select(*layers.CLEAN_COLUMNS)
-    rejected = quality.quarantine(parse(raw))
-    tag = new_run_dir(spark, "rebuild").rsplit("/", 1)[-1]
-    for name, df in (("telemetry", clean), ("telemetry_quarantine", rejected)):
-        lake.new_version(name, tag)
-        df.write.mode("errorifexists").parquet(lake.path(name) + "/rebuild")
-        # Advance the new checkpoint past the records the rebuild covered.
-        stream = lake.read_stream("telemetry_raw", RAW_SCHEMA)
-        primer = stream.writeStream.option("checkpointLocation", lake.checkpoint(name)).trigger(availableNow=True)
-        primer.foreachBatch(lambda batch, batch_id: None).start().awaitTermination()
-        lake.publish(name, SCHEMAS[name])
+def rebuild(refresh: Refresh) -> None:
+    """Replace clean and quarantine by running their queries over the whole raw table.
+
+    Both get a new folder and a new checkpoint.  A query without a checkpoint
+    reads all raw records in one micro-batch, before which nothing is late, and
+    leaves behind the offsets and the keys it has seen.  Later refreshes
+    therefore add only new records, and no retry of an old one.
+    """
+    tag = new_run_dir(refresh.spark, "rebuild").rsplit("/", 1)[-1]
+    for name, run in (("telemetry", refresh.clean), ("telemetry_quarantine", refresh.quarantine)):
+        refresh.lake.new_version(name, tag)
+        run()
 
 
 def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamgate.operators import dimensions, quality
-from streamgate.operators.eventtime import deduplicate_stream, window_health_stream
+from streamgate.operators.eventtime import SORTED_STREAMS, deduplicate_stream, window_health_stream
 from streamgate.operators.messages import capture, parse
 from streamgate.plans import layers
 from streamgate.sources import landing
@@ -26,6 +26,8 @@ from streamgate.streaming.sinks import run_to_end, start_append
 NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 DEDUP_DELAY = "10 minutes"
 WINDOW_DELAY = "15 minutes"
+#: Columns of the raw table that say which copy of a reading came first.
+BROKER_ORDER = ("event_hub_ts", "partition", "offset")
 
 RAW_SCHEMA = T.StructType(
     [
@@ -114,12 +116,12 @@ def clean_stream(raw: DataFrame, gate_first: bool = False) -> DataFrame:
     The drop and warn rules are counted with ``observe`` on the deduplicated
     rows, so each micro-batch reports their pass and fail counts.
     """
-    parsed = parse(raw)
+    parsed = parse(raw, keep=("ingested_at", *BROKER_ORDER))
     valid = quality.valid_reading()
     if gate_first:
-        deduped = deduplicate_stream(quality.keep_valid(parsed), layers.READING_KEY, "ts", DEDUP_DELAY)
+        deduped = deduplicate_stream(quality.keep_valid(parsed), layers.READING_KEY, "ts", DEDUP_DELAY, BROKER_ORDER)
     else:
-        deduped = deduplicate_stream(parsed, layers.READING_KEY, "ts", DEDUP_DELAY)
+        deduped = deduplicate_stream(parsed, layers.READING_KEY, "ts", DEDUP_DELAY, BROKER_ORDER)
     ok = F.coalesce(valid, F.lit(False))
     loc = quality.plausible_location()
     observed = deduped.observe(
@@ -158,8 +160,10 @@ class Refresh:
         self.topic = topic
         self.options = options or RefreshOptions()
 
-    def _run(self, name: str, stream: DataFrame, output_mode: str = "append", no_data_batches: bool = True) -> list[dict]:
+    def _run(self, name: str, stream: DataFrame, output_mode: str = "append", no_data_batches: bool = True, sorted_batches: bool = False) -> list[dict]:
         conf = self.spark.conf
+        checked = conf.get(SORTED_STREAMS)
+        conf.set(SORTED_STREAMS, str(not sorted_batches).lower())
         previous = conf.get(NO_DATA_BATCHES, "true")
         previous_provider = conf.get(STATE_PROVIDER, None)
         conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
@@ -176,6 +180,7 @@ class Refresh:
             )
         finally:
             conf.set(NO_DATA_BATCHES, previous)
+            conf.set(SORTED_STREAMS, checked)
             if self.options.rocksdb_state:
                 if previous_provider is None:
                     conf.unset(STATE_PROVIDER)
@@ -220,7 +225,7 @@ class Refresh:
 
     def clean(self) -> list[dict]:
         raw = self.lake.read_stream("telemetry_raw", RAW_SCHEMA)
-        progress = self._run("telemetry", clean_stream(raw, self.options.gate_first))
+        progress = self._run("telemetry", clean_stream(raw, self.options.gate_first), sorted_batches=True)
         _sum_metrics(progress, self.options.metrics)
         return progress
 
@@ -232,7 +237,7 @@ class Refresh:
         how many rows the watermark dropped as late.
         """
         stream = clean_stream(capture(self.topic), self.options.gate_first)
-        progress = self._run("telemetry", stream)
+        progress = self._run("telemetry", stream, sorted_batches=True)
         _sum_metrics(progress, self.options.metrics)
         return sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"])
 

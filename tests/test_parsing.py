@@ -115,3 +115,24 @@ def test_conservation_law(spark, small_dir):
     valid_rows = quality.keep_valid(layers.parsed_readings(m)).count()
     assert parsed == qc + valid_rows
     assert kept_valid <= valid_rows
+
+
+def test_mistyped_fields_and_trailing_text(spark):
+    rest = '"ts": "2024-01-01T10:00:00Z", "speed": 5'
+    rows = _parsed(
+        spark,
+        [
+            '{"device_id": true, ' + rest + "}",
+            '{"device_id": {"a": 1}, ' + rest + "}",
+            '{"device_id": "true", ' + rest + "}",
+            '{"device_id": "a", "speed": "NaN"}',
+            '{"device_id": "a", "speed": NaN}',
+            '{"device_id": "a", ' + rest + "} junk",
+            '{"device_id": "a", ' + rest + '}{"device_id": "b"}',
+            '[{"device_id": "a", ' + rest + "}]",
+        ],
+    )
+    assert [r["device_id"] for r in rows] == [None, None, "true", "a", "a", None, None, None]
+    assert [r["speed"] for r in rows[:4]] == [5.0, 5.0, 5.0, None]
+    assert str(rows[4]["speed"]) == "nan"
+    assert [r["speed"] for r in rows[5:]] == [None] * 3

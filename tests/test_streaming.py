@@ -131,3 +131,31 @@ def test_table_catalog_lists_the_published_tables(spark, small_dir):
         expected = None if name in ("vehicles", "drivers") else r["namespace"]
         assert r["quality"] == expected
     assert rows["telemetry_raw"]["namespace"] == "bronze" and rows["overheat_alerts"]["namespace"] == "gold"
+
+
+def test_first_copy_in_broker_order_wins_within_a_micro_batch(spark):
+    lake = _lake(spark)
+    stamps = [f"2024-01-01T10:{m:02d}:{s:02d}Z" for m in range(5) for s in range(60)]
+    _deliver(spark, lake, 0, [reading("a", t, speed=1.0) for t in stamps], "2024-01-02 00:00:00")
+    # The file with the later copies is the larger one, so it is read first.
+    _deliver(spark, lake, 1, [reading("a", t, speed=2.0) for t in stamps * 5], "2024-01-03 00:00:00")
+    refresh = Refresh(lake, read_landed_records(spark, lake.landing("topic")))
+    refresh.clean_from_topic()
+    assert [r["speed"] for r in refresh.table("telemetry").collect()] == [1.0] * len(stamps)
+
+
+def test_new_records_after_a_rebuild_are_added_once(spark):
+    from streamgate.streaming.jobs import rebuild
+
+    lake = _lake(spark)
+    _deliver(spark, lake, 0, [reading("a", "2024-01-01T10:00:00Z"), reading("b", "2024-01-01T10:01:00Z", speed=-1.0)], "2024-01-02 00:00:00")
+    refresh = Refresh(lake, read_landed_records(spark, lake.landing("topic")))
+    for step in (refresh.raw, refresh.clean, refresh.quarantine):
+        step()
+    rebuild(refresh)
+    assert [r["device_id"] for r in refresh.table("telemetry").collect()] == ["a"]
+    _deliver(spark, lake, 1, [reading("a", "2024-01-01T10:00:00Z"), reading("c", "2024-01-01T10:02:00Z")], "2024-01-03 00:00:00")
+    for step in (refresh.raw, refresh.clean, refresh.quarantine):
+        step()
+    assert sorted(r["device_id"] for r in refresh.table("telemetry").collect()) == ["a", "c"]
+    assert [r["device_id"] for r in refresh.table("telemetry_quarantine").collect()] == ["b"]
