@@ -16,7 +16,7 @@ def geometric_median(
     group: str,
     x: str,
     y: str,
-    max_steps: int = 200,
+    max_steps: int = 1000,
     tolerance: float = 1e-9,
 ) -> DataFrame:
     """Per group, the point minimising the sum of Euclidean distances to the group's points.
@@ -24,37 +24,45 @@ def geometric_median(
     Repeated points are first collapsed into weights.  Each Weiszfeld step is
     one aggregation over all points against the current estimates (one row per
     group), so no group's points are ever gathered in one place; steps stop
-    when no estimate moves more than ``tolerance``.  A point that coincides
-    with the estimate is skipped in that step (the estimate is then optimal
-    or moves off it).  Returns ``group, points, est_<x>, est_<y>``.
+    when no estimate moves more than ``tolerance``.  Points that lie on the
+    estimate hold it there with their weight: it stays if the others pull less
+    than that, and moves by the rest of their pull otherwise.  Rows whose group
+    is NULL form a group.  Estimates that still move after ``max_steps`` raise
+    an error.  Returns ``group, points, est_<x>, est_<y>``.
     """
     storage_root(points.sparkSession)
     weighted = points.groupBy(group, x, y).agg(F.count(F.lit(1)).alias("_w")).checkpoint()
-    est = weighted.groupBy(group).agg(
+    est = weighted.groupBy(F.col(group).alias("_group")).agg(
         F.sum("_w").alias("points"),
         F.percentile_approx(x, 0.5, 10_000).cast("double").alias("_ex"),
         F.percentile_approx(y, 0.5, 10_000).cast("double").alias("_ey"),
     ).checkpoint()
+    dx, dy = F.col(x) - F.col("_ex"), F.col(y) - F.col("_ey")
+    distance = F.sqrt(dx * dx + dy * dy)
+    inverse = F.when(distance > 1e-15, F.col("_w") / distance)
+    pull = F.sqrt(F.col("_px") * F.col("_px") + F.col("_py") * F.col("_py"))
+    free = F.greatest(F.lit(0.0), 1 - F.col("_held") / pull)
     for _ in range(max_steps):
-        joined = weighted.join(est.select(group, "_ex", "_ey"), group)
-        d = F.sqrt(F.pow(F.col(x) - F.col("_ex"), 2) + F.pow(F.col(y) - F.col("_ey"), 2))
-        inv = F.when(d > 1e-15, F.col("_w") / d)
-        step = joined.groupBy(group).agg(
-            (F.sum(inv * F.col(x)) / F.sum(inv)).alias("_nx"),
-            (F.sum(inv * F.col(y)) / F.sum(inv)).alias("_ny"),
+        joined = weighted.join(est, F.col(group).eqNullSafe(F.col("_group")))
+        step = joined.groupBy("_group", "points", "_ex", "_ey").agg(
+            F.sum(inverse * dx).alias("_px"),
+            F.sum(inverse * dy).alias("_py"),
+            F.sum(inverse).alias("_all"),
+            F.sum(F.when(distance <= 1e-15, F.col("_w")).otherwise(0)).alias("_held"),
         )
-        moved = est.join(step, group, "left").select(
-            group,
+        move = lambda p: F.when(pull > 0, free * F.col(p) / F.col("_all")).otherwise(0.0)
+        moved = step.select(
+            "_group",
             "points",
-            F.coalesce("_nx", "_ex").alias("_ex"),
-            F.coalesce("_ny", "_ey").alias("_ey"),
-            F.greatest(F.abs(F.coalesce("_nx", "_ex") - F.col("_ex")), F.abs(F.coalesce("_ny", "_ey") - F.col("_ey"))).alias("_move"),
+            (F.col("_ex") + move("_px")).alias("_ex"),
+            (F.col("_ey") + move("_py")).alias("_ey"),
+            F.greatest(F.abs(move("_px")), F.abs(move("_py"))).alias("_move"),
         ).checkpoint()
         est = moved.drop("_move")
         largest = moved.agg(F.max("_move")).first()[0]
         if largest is None or largest <= tolerance:
-            break
-    return est.select(group, "points", F.col("_ex").alias(f"est_{x}"), F.col("_ey").alias(f"est_{y}"))
+            return est.select(F.col("_group").alias(group), "points", F.col("_ex").alias(f"est_{x}"), F.col("_ey").alias(f"est_{y}"))
+    raise RuntimeError(f"some estimates still move by {largest} after {max_steps} steps")
 
 
 def grid_density_clusters(

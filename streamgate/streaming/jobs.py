@@ -14,9 +14,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgate.functions.payload import READING_FIELDS
 from streamgate.operators import dimensions
-from streamgate.plans import layers
-from streamgate.session import new_run_dir, use_utc
+from streamgate.operators.messages import parse
+from streamgate.plans import layers, replay
+from streamgate.session import new_run_dir, stored, use_utc
 from streamgate.sources import inputs, landing
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
 from streamgate.streaming.refresh import Refresh
@@ -149,6 +151,30 @@ def rebuild(refresh: Refresh) -> None:
         run()
 
 
+def fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a faulty copy of the clean readings, run capture and quality gate on it, and count where each fault ends.
+
+    A message is traced by its reading: to the clean table by key, to the
+    quarantine table by all its values.  What is in neither is ``lost``.
+    """
+    lake = new_lake(spark, "fault-drill")
+    faulty = stored(replay.fault_injection(spark, data_dir), "faulty-readings")
+    replay.publish_to_folder(replay.encoded_messages(faulty), lake.landing("topic"), "fault-drill")
+    refresh = Refresh(lake, read_landed_records(spark, lake.landing("topic")))
+    refresh.raw()
+    refresh.clean()
+    refresh.quarantine()
+
+    sent = parse(refresh.table("telemetry_raw"), keep=("offset",))
+    clean = refresh.table("telemetry").select(*layers.READING_KEY, F.lit("clean").alias("found"))
+    rejected = refresh.table("telemetry_quarantine").select(*READING_FIELDS, "reject_reason").distinct().alias("r")
+    same = [F.col(f"s.{name}").eqNullSafe(F.col(f"r.{name}")) for name in READING_FIELDS]
+    traced = sent.join(clean, list(layers.READING_KEY), "left").alias("s").join(rejected, same, "left")
+    outcome = traced.select(F.col("offset").alias("row_number"), F.coalesce("found", "reject_reason", F.lit("lost")).alias("outcome"))
+    fault = F.coalesce("fault", F.lit("none")).alias("fault")
+    return faulty.join(outcome, "row_number").groupBy(fault, "outcome").agg(F.count(F.lit(1)).alias("records"))
+
+
 def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health windows as a separate stream over the clean table, each window emitted once it closes.
 
@@ -172,6 +198,15 @@ SELECT decode(value) AS raw_payload, "timestamp" AT TIME ZONE 'UTC' AS event_hub
 FROM telemetry_messages
 """
 
+FAULT_DRILL_SQL = f"""
+SELECT coalesce(fault, 'none') AS fault,
+       CASE fault WHEN 'null_device' THEN 'null_device_id' WHEN 'negative_speed' THEN 'speed_out_of_range'
+                  WHEN 'sensor_max' THEN 'temp_out_of_range' WHEN 'bad_ts' THEN 'bad_timestamp'
+                  WHEN 'null_temp' THEN 'lost' ELSE 'clean' END AS outcome,
+       count(*) AS records
+FROM ({replay.FAULT_INJECTION_SQL}) GROUP BY ALL
+"""
+
 STREAM_DEVICE_HEALTH_SQL = f"""
 WITH health AS ({layers.DEVICE_HEALTH_SQL}),
 latest AS (SELECT max(ts) AS t FROM ({layers.CLEAN_READINGS_SQL}))

@@ -76,3 +76,13 @@ def test_current_and_history(spark):
     assert [(r["valid_from"], r["valid_to"], r["is_current"]) for r in v1] == [(d1, d2, False), (d2, None, True)]
     changes = dimensions.changes(dimensions.history(df, "device_id", dimensions.VEHICLE_ATTRS), "device_id", dimensions.VEHICLE_ATTRS).collect()
     assert [(c["device_id"], c["column_name"], c["old_value"], c["new_value"]) for c in changes] == [("V1", "depot", "D0", "D1")]
+
+
+def test_geometric_median_of_two_places_and_of_rows_without_a_group(spark):
+    from streamgate.operators.geo import geometric_median
+
+    rows = [("a", 0.0, 0.0)] * 2 + [("a", 1.0, 1.0)] * 3 + [(None, 0.0, 0.0), (None, 2.0, 0.0), (None, 1.0, 1.0), (None, 1.0, -1.0), (None, 1.0, -1.0)]
+    found = {r["g"]: (r["points"], r["est_x"], r["est_y"]) for r in geometric_median(spark.createDataFrame(rows, "g string, x double, y double"), "g", "x", "y").collect()}
+    assert found["a"][0] == 5 and abs(found["a"][1] - 1) < 1e-6 and abs(found["a"][2] - 1) < 1e-6
+    # By symmetry x is 1; of the sum 2*sqrt(1+y*y) + (1-y) + 2*(1+y), y = -1/sqrt(3) is the minimum.
+    assert found[None][0] == 5 and abs(found[None][1] - 1) < 1e-6 and abs(found[None][2] + 3**-0.5) < 1e-6

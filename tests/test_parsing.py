@@ -136,3 +136,22 @@ def test_mistyped_fields_and_trailing_text(spark):
     assert [r["speed"] for r in rows[:4]] == [5.0, 5.0, 5.0, None]
     assert str(rows[4]["speed"]) == "nan"
     assert [r["speed"] for r in rows[5:]] == [None] * 3
+
+
+def test_lost_readings_come_back_repaired(spark, tmp_path):
+    from streamgate.plans.recovery import recovered_readings
+
+    plain = '"engine_temp": 90, "fuel_pct": 1, "latitude": 1, "longitude": 1}'
+    payloads = [
+        '{"device_id": "quoted", "ts": "2024-01-01T10:00:00Z", "speed": "12.5", ' + plain,
+        '{"device_id": "unix", "ts": "1704103200", "speed": 1, ' + plain,
+        '{"device_id": "days", "ts": "31/01/2024 10:00", "speed": 1, ' + plain,
+        '{"device_id": "no day", "ts": "31/02/2024 10:00", "speed": 1, ' + plain,
+        reading("behind", "2024-01-01T10:00:00Z", speed=-1.0),
+        reading("behind", "2024-01-01T10:00:00Z", speed=7.0),
+        reading("clean", "2024-01-01T10:00:00Z"),
+        '{"device_id": "clean", "ts": "1704103200", "speed": 1, ' + plain,
+    ]
+    records(spark, payloads).write.parquet(f"{tmp_path}/telemetry_messages.parquet")
+    found = {r["device_id"]: (r["ts"].strftime("%m-%d %H:%M"), r["speed"]) for r in recovered_readings(spark, str(tmp_path)).collect()}
+    assert found == {"quoted": ("01-01 10:00", 12.5), "unix": ("01-01 10:00", 1.0), "days": ("01-31 10:00", 1.0), "behind": ("01-01 10:00", 7.0)}
