@@ -27,7 +27,7 @@ from streamgate.session import stored
 
 #: Groups that n-grams are counted in, and how many of them count as one in the first, cheaper comparison.
 GROUPS, FOLD = 512, 4
-_MOST = 65_535
+_MOST = 255
 _SETS = "doc_id long, node long, n long, counts binary, first array<long>"
 
 
@@ -89,7 +89,7 @@ def _describe(width: int, percent: int, what: str):
                     yield pa.RecordBatch.from_arrays([nodes, _lists(sets)], names=["node", "grams"])
                     continue
                 counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
-                counts = [np.minimum(c, _MOST).astype(np.uint16).tobytes() for c in counts]
+                counts = [np.minimum(c, _MOST).astype(np.uint8).tobytes() for c in counts]
                 first = [s[: _first_few(len(s), percent)] if len(s) else s for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(first)],
@@ -129,7 +129,7 @@ class CountTree:
 
 
 def _tree(table: pa.Table) -> CountTree:
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint16).reshape(-1, GROUPS).astype(np.int32)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
     counts[counts == _MOST] = 2**31 // GROUPS - 1  # a full counter bounds nothing
     return CountTree(counts, table["n"].to_numpy())
 
