@@ -79,17 +79,29 @@ def test_languages(spark):
 
 
 def test_quality_model_rejects_signs_and_repeats(spark):
-    good = [" ".join(words(80, s)) + "." for s in range(40)]
-    bad = ["$$$ ### " * 60, "abcd " * 80]
-    df = docs(spark, good + bad + [None, ""])
-    model = quality_model.fit_quality_model(df, spark.range(40))
-    kept = {r["doc_id"] for r in df.where(model.accepts(model.scores(spark, "text", "lang"), "text", "lang")).collect()}
-    assert not kept & {40, 41} and len(kept & set(range(40))) >= 39 and {42, 43} <= kept
+    common = words(60, 0)
+    good = [" ".join(random.Random(s).choices(common, k=80)) for s in range(40)]
+    bad = [" ".join(f"$$${i}" for i in range(80)), f"{common[0]} " * 80]
+    df = docs(spark, good + bad + [None, "", " \n"] + good[:1])
+    df = df.unionByName(df.where("doc_id = 40").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = [r["doc_id"] for r in quality_model.drop_rejected(df, spark.range(40)).collect()]
+    assert sorted(kept) == [*range(40), 42, 43, 44, 45]
+    assert quality_model.drop_rejected(df, spark.range(0)).count() == df.count()
 
 
-def test_kneser_ney_sums_to_one():
-    counts = np.bincount(np.concatenate([quality_model.symbol_grams(" ".join(words(500, 3)))]), minlength=32**4)
-    assert np.allclose((2 ** quality_model.kneser_ney(counts)).reshape(-1, 32).sum(1), 1)
+def test_word_probabilities_sum_to_one_after_each_history(spark):
+    texts = docs(spark, [" ".join(random.Random(s).choices(words(300, 3), k=200)) for s in range(9)]).select("text")
+    model = quality_model.fit_word_model(texts)
+    known, (bits, _) = model.most_frequent(1)
+    assert np.allclose((2.0 ** -bits.astype(float)).sum(0) + 2.0 ** -np.array(model.unknown_bits()), 1, atol=0.01)
+
+
+def test_rare_words_cost_the_same_joined_or_sent(spark):
+    df = docs(spark, [" ".join(words(200, s % 7)) for s in range(20)] + odd_texts())
+    rows = df.select(F.col("doc_id").alias("key"), "lang", (F.col("doc_id") % 2 == 0).alias("own"), "text")
+    model = quality_model.fit_word_model(rows.where("own").select("text"))
+    sent, joined = ({r["key"]: r["perplexity"] for r in quality_model.score_texts(rows, model, most).collect()} for most in (1 << 19, 5))
+    assert sent.keys() == joined.keys() and all(abs(np.log2(sent[k] / joined[k])) < 0.02 for k in sent)
 
 
 def test_widespread_lines_go_and_copies_stay(spark):
@@ -175,5 +187,4 @@ def test_empty_tables(spark):
         line_dedup.drop_widespread_lines(none), byte_bpe.encode_texts(none, byte_bpe.rank_file()), packing.pack_documents(none, vocabulary), licences.find_licences(none),
     ]
     assert [r.count() for r in results] == [0] * len(results)
-    model = quality_model.fit_quality_model(none, spark.range(0))
-    assert none.where(model.accepts(model.scores(spark, "text", "lang"), "text", "lang")).count() == 0
+    assert quality_model.drop_rejected(none, spark.range(0)).count() == 0
