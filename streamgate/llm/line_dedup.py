@@ -3,6 +3,9 @@
 Each line's sites are gathered in a HyperLogLog sketch; sketches of one line
 merge by aggregation, so a line with any number of copies costs one small sketch
 per task.  Lines whose estimate lies near the threshold are counted exactly.
+
+A text that many sites copy spreads its lines as well.  Boilerplate differs from
+those by what stands next to it: other lines in each text.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def _line_hash(line: Column) -> Column:
     return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
-def widespread_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_col: str = "source") -> DataFrame:
+def _lines_on_sites(docs: DataFrame, min_sites: int, text_col: str, site_col: str) -> DataFrame:
     """Hashes of the lines found on at least ``min_sites`` distinct sites, one row each.  Rows without a site do not count."""
     lines = docs.where(F.col(site_col).isNotNull()).select(F.col(site_col).cast("string").alias("site"), F.explode(_line_hashes(F.col(text_col))).alias("line"))
     lines = lines.where(F.col("line").isNotNull())
@@ -43,10 +46,47 @@ def widespread_lines(docs: DataFrame, min_sites: int, text_col: str = "text", si
     return estimated.where(far).select("line").unionByName(exact.select("line"))
 
 
+def _lines_by_text(texts: DataFrame, lines: DataFrame, column: str, name: str) -> DataFrame:
+    """For each ``key``, those of the hashes in ``column`` that are in ``lines``, as an array."""
+    each = texts.select("key", F.explode(F.array_distinct(column)).alias("line"))
+    return each.join(lines, "line", "left_semi").groupBy("key").agg(F.collect_set("line").alias(name))
+
+
+def widespread_lines(docs: DataFrame, min_sites: int, text_col: str = "text", site_col: str = "source") -> DataFrame:
+    """Hashes of the boilerplate lines, one row each.
+
+    These are on at least ``min_sites`` distinct sites and have as many different
+    lines before or after them, none of which is there in more than half of the
+    texts.  In copies of one text, edited or not, a line mostly keeps its
+    neighbours, however many copies there are.  Lines already found are skipped
+    when neighbours are compared, which goes on until no more are found, so that
+    a menu of several lines is found from its ends.  Equal texts count once.
+    """
+    spread = stored(_lines_on_sites(docs, min_sites, text_col, site_col), "lines-on-sites")
+    texts = docs.select(F.array_compact(_line_hashes(F.col(text_col))).alias("lines")).where(F.size("lines") > 1).distinct()
+    texts = texts.select(F.xxhash64("lines").alias("key"), "lines")
+    texts = stored(texts.join(_lines_by_text(texts, spread, "lines", "open"), "key"), "texts-with-spread-lines")
+    found = spread.where("false")
+    while True:
+        # One occurrence a text, so that a refrain does not count as many texts.
+        at = lambda line: F.array_position("lines", line).cast("int")
+        places = F.transform("open", lambda line: F.struct(line.alias("line"), F.array(F.get("lines", at(line) - 2), F.get("lines", at(line))).alias("next_to")))
+        sides = texts.select(F.explode(places).alias("place")).select("place.line", F.posexplode("place.next_to").alias("side", "neighbour"))
+        neighbours = sides.where(F.col("neighbour").isNotNull()).groupBy("line", "side", "neighbour").agg(F.count("*").alias("n"))
+        varied = neighbours.groupBy("line", "side").agg(F.count("*").alias("different"), F.max("n").alias("most"), F.sum("n").alias("n"))
+        new = stored(varied.where((F.col("different") >= min_sites) & (F.col("most") * 2 <= F.col("n"))).select("line").distinct(), "boilerplate-lines")
+        if new.isEmpty():
+            return found
+        found = found.unionByName(new)
+        rest = texts.join(_lines_by_text(texts, new, "open", "gone"), "key", "left").withColumn("gone", F.coalesce("gone", F.array().cast("array<long>")))
+        rest = rest.select("key", F.filter("lines", lambda line: ~F.array_contains("gone", line)).alias("lines"), F.array_except("open", "gone").alias("open"))
+        texts = stored(rest.where(F.size("open") > 0), "texts-with-spread-lines")
+
+
 def drop_widespread_lines(
     docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source"
 ) -> DataFrame:
-    """Remove the lines that appear on at least ``min_sites`` sites, whatever stands around them.
+    """Remove the boilerplate lines of at least ``min_sites`` sites (see :func:`widespread_lines`).
 
     Returns the same rows and columns with shorter texts.  A document of which
     such lines make up more than half is a copy of a whole text that many sites

@@ -111,6 +111,16 @@ def test_widespread_lines_go_and_copies_stay(spark):
     assert got == [None if t is None else t.replace("Menu\n", "") for t in texts]
 
 
+def test_edited_copies_keep_their_lines_and_menus_go(spark):
+    story = [" ".join(words(12, i)) for i in range(8)]
+    copies = ["\n".join(story)] * 12
+    for i in range(60):  # a long line replaces each line in some copies
+        copies.append("\n".join(" ".join(words(200, 50 + i)) if i % 8 == k else line for k, line in enumerate(story)))
+    pages = [f"Home\nAbout us\nContact\n{' '.join(words(40, 100 + i))}\nown {i}" for i in range(12)]
+    got = [r["text"] for r in line_dedup.drop_widespread_lines(docs(spark, copies + pages)).orderBy("doc_id").collect()]
+    assert got == copies + [page.replace("Home\nAbout us\nContact\n", "") for page in pages]
+
+
 def test_personal_spans_equal_patterns():
     patterns = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
