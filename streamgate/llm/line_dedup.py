@@ -88,19 +88,18 @@ def drop_widespread_lines(
 ) -> DataFrame:
     """Remove the boilerplate lines of at least ``min_sites`` sites (see :func:`widespread_lines`).
 
-    Returns the same rows and columns with shorter texts.  A document of which
-    such lines make up more than half is a copy of a whole text that many sites
-    carry rather than a page with boilerplate; it stays as it is, for
-    document-level deduplication to judge.  Null texts, blank lines and rows
-    without an id stay as they are.  Rows that repeat an id are all cleaned.
+    Returns the same rows and columns with shorter texts.  A document wholly made
+    up of such lines stays as it is, for document-level deduplication to judge.
+    Null texts, blank lines and rows without an id stay as they are.  Rows that repeat an id are all cleaned.
     """
     found = stored(widespread_lines(docs, min_sites, text_col, site_col), "widespread-lines")
     lines = docs.select(F.col(id_col).alias("_id"), F.explode(F.array_distinct(_line_hashes(F.col(text_col)))).alias("line"))
     drops = lines.join(found, "line", "left_semi").groupBy("_id").agg(F.collect_set("line").alias("_drops"))
     joined = docs.join(drops, docs[id_col] == drops["_id"], "left")
     text = docs[text_col]
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_drops", _line_hash(line)), F.lit(False))), "\n")
-    cleaned = F.when(F.col("_drops").isNull() | (F.length(rest) * 2 < F.length(text)), text).otherwise(rest)
+    rest = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_drops", _line_hash(line)), F.lit(False)))
+    own = F.exists(rest, lambda line: F.trim(line) != "")
+    cleaned = F.when(F.col("_drops").isNotNull() & own, F.array_join(rest, "\n")).otherwise(text)
     return joined.select(*(cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns))
 
 

@@ -111,6 +111,13 @@ def test_widespread_lines_go_and_copies_stay(spark):
     assert got == [None if t is None else t.replace("Menu\n", "") for t in texts]
 
 
+def test_short_pages_lose_boilerplate_longer_than_their_own_text(spark):
+    notice = "A notice that is much longer than the text of most pages around it"
+    texts = [f"{notice}\nown {i}" for i in range(12)] + [notice, f"{notice}\n\n"]
+    got = [r["text"] for r in line_dedup.drop_widespread_lines(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [f"own {i}" for i in range(12)] + texts[12:]
+
+
 def test_edited_copies_keep_their_lines_and_menus_go(spark):
     story = [" ".join(words(12, i)) for i in range(8)]
     copies = ["\n".join(story)] * 12
