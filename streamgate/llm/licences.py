@@ -65,6 +65,41 @@ def _long_words() -> list[str]:
     return sorted({word for _, notice in NOTICES for word in re.split("[^a-z0-9]+", notice.lower()) if len(word) >= 6})
 
 
+def _pieces(text: Column) -> Column:
+    """Every line of a text, and every few lines without a blank one between them that can hold a wrapped notice.
+
+    A notice that starts in one line ends before more words than the longest notice has.
+    """
+    longest = max(len(re.findall("[a-z0-9]+", notice.lower())) for _, notice in NOTICES)
+    lines = F.split(text, "\n")
+    each = F.transform(lines, lambda line: F.struct(line.alias("text"), words_of(line).alias("words")))
+
+    def from_line(some: Column, start: Column) -> Column:
+        def piece(n: Column) -> Column:
+            part = F.slice(some, start + 1, n)
+            return F.struct(start.alias("paragraph"), n.alias("lines"), F.array_join(part["text"], "\n").alias("text"), F.flatten(part["words"]).alias("words"))
+
+        between = lambda n: F.flatten(F.slice(some, start + 2, F.greatest(n - 2, F.lit(0)))["words"])
+        full = lambda n: ~F.exists(F.slice(some, start + 1, n), lambda line: F.size(line["words"]) == 0)
+        lengths = F.sequence(F.lit(1), F.least(F.lit(longest), F.size(some) - start))
+        return F.transform(F.filter(lengths, lambda n: (n == 1) | ((F.size(between(n)) < longest) & full(n))), piece)
+
+    # The one element keeps the words of each line from being found again for every piece.
+    return F.flatten(F.flatten(F.transform(F.array(each), lambda some: F.transform(F.sequence(F.lit(0), F.size(some) - 1), lambda start: from_line(some, start)))))
+
+
+def _without_overlaps(hits: Column) -> Column:
+    """The best matches of a text, each without the weaker ones that share lines with it.
+
+    A confirmed notice of another family stays, as it can start in the line where one ends.
+    """
+    def add(taken: Column, hit: Column) -> Column:
+        meets = lambda t: (t["paragraph"] < hit["paragraph"] + hit["lines"]) & (hit["paragraph"] < t["paragraph"] + t["lines"])
+        return F.when(F.exists(taken, lambda t: meets(t) & ((t["family"] == hit["family"]) | ~hit["confirmed"])), taken).otherwise(F.concat(taken, F.array(hit)))
+
+    return F.aggregate(F.array_sort(hits), F.slice(hits, 1, 0), add)
+
+
 def _runs(text: Column) -> Column:
     return word_runs(words_of(text))
 
@@ -100,8 +135,10 @@ def _fitted(spark: SparkSession, ordinary: list[str]) -> tuple[DataFrame, list[s
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 500, least_overlap: float = 0.7) -> DataFrame:
     """Licence notices in every whole text: ``doc_id, paragraph, family, probability, overlap, confirmed, text``.
 
-    One row per paragraph (a line of the text, counted from 0) that the
-    classifier gives to a licence family rather than to the unknown class.
+    One row per paragraph that the classifier gives to a licence family rather
+    than to the unknown class.  A paragraph is a line of the text, or the few
+    lines over which a notice is wrapped; ``paragraph`` is its first line,
+    counted from 0.
     ``overlap`` is the largest share of a known notice's n-grams that the
     paragraph has, and ``confirmed`` tells whether it reaches ``least_overlap``.
     A paragraph without any of the notices' longer words is unknown without being
@@ -121,22 +158,24 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     weights, families, intercepts, least = _fitted(spark, sorted(row["line"] for row in ordinary.collect()))
 
     # Both joined tables are made from the notices above, so their size is fixed.
-    paragraphs = rows.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    paragraphs = paragraphs.withColumn("words", words_of(F.col("text"))).where(F.arrays_overlap("words", F.lit(_long_words())))
+    paragraphs = rows.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
+    paragraphs = paragraphs.where(F.arrays_overlap(words_of(F.col("text")), F.lit(_long_words()))).select("doc_id", "row", F.explode(_pieces(F.col("text"))).alias("piece"))
+    paragraphs = paragraphs.select("doc_id", "row", "piece.*").where(F.arrays_overlap("words", F.lit(_long_words())))
     matched = paragraphs.select("*", F.explode(word_runs(F.col("words"))).alias("run")).drop("words").join(F.broadcast(weights), "run")
     sums = [F.sum(F.col("weights")[i]) + intercepts[i] for i in range(len(families))]
-    scored = matched.groupBy("row", "paragraph").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.array(*sums).alias("logits"))
+    scored = matched.groupBy("row", "paragraph", "lines").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.array(*sums).alias("logits"))
     top = F.array_max("logits")
     best = scored.select(
-        "doc_id", "paragraph", "text",
+        "row", "doc_id", "paragraph", "lines", "text",
         F.element_at(F.lit(families), F.array_position("logits", top).cast("int")).alias("family"),
         (1 / F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x - top))).alias("probability"),
     ).where((F.col("family") != UNKNOWN) & (F.col("probability") >= least))
     compared = best.join(F.broadcast(notices.groupBy("family").agg(F.collect_list("notice").alias("notices"))), "family")
     overlap = F.array_max(F.transform("notices", lambda notice: F.size(F.array_intersect(_runs(F.col("text")), notice)) / F.size(notice)))
-    return compared.withColumn("overlap", overlap).select(
-        "doc_id", "paragraph", "family", "probability", "overlap", (F.col("overlap") >= least_overlap).alias("confirmed"), "text"
-    )
+    compared = compared.withColumn("overlap", overlap).withColumn("confirmed", F.col("overlap") >= least_overlap)
+    hit = F.struct((-F.col("overlap")).alias("order"), "lines", "paragraph", "doc_id", "family", "probability", "overlap", "confirmed", "text")
+    hits = compared.groupBy("row").agg(F.collect_list(hit).alias("hits")).select(F.explode(_without_overlaps(F.col("hits"))).alias("hit"))
+    return hits.select(*(f"hit.{c}" for c in ("doc_id", "paragraph", "family", "probability", "overlap", "confirmed", "text")))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

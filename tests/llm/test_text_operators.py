@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -196,6 +197,15 @@ def test_licences(spark):
     assert sorted((r["doc_id"], r["paragraph"], r["family"], r["confirmed"]) for r in got) == [(0, 1, "MIT", True), (4, 0, "All rights reserved", True)]
 
 
+def test_wrapped_licences(spark):
+    long_notices = [(family, notice) for family, notice in licences.NOTICES if len(notice) > 100]
+    texts = ["Some prose here.\n" + "\n".join(f" * {line}" for line in textwrap.wrap(notice, width)) + "\nMore" for _, notice in long_notices for width in (30, 70)]
+    texts.append("Released under the MIT License.\nLicensed under CC BY 4.0.")
+    got = licences.find_licences(docs(spark, texts)).where("confirmed").collect()
+    want = [(i, 1, long_notices[i // 2][0]) for i in range(len(texts) - 1)] + [(len(texts) - 1, 0, "MIT"), (len(texts) - 1, 1, "CC-BY")]
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == want
+
+
 def test_empty_tables(spark):
     none = docs(spark, ["a"]).where("false")
     vocabulary = packing.vocabulary_file()
