@@ -35,14 +35,19 @@ def rank_file(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def byte_letters() -> dict[str, int]:
+    """The printable character that vocabulary files write for each byte, and the byte."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+
+
 def vocabulary_ranks(vocabulary: dict) -> tuple[dict[bytes, int], dict[str, int]]:
     """Ranks and special tokens of a byte-level BPE vocabulary file in its JSON form.
 
     That form writes bytes as printable characters and lists merges apart from
     ids; the ids can serve as ranks only if they follow the order of the merges.
     """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    written = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+    written = byte_letters()
     special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
     ids = vocabulary["model"]["vocab"]
     pairs = [m.split(" ") if isinstance(m, str) else m for m in vocabulary["model"]["merges"]]

@@ -9,22 +9,27 @@ a reader can unpack any part of it alone.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamgate.llm.byte_bpe import byte_letters
 from streamgate.llm.tables import read_table
 from streamgate.session import new_run_dir
 
 BLOCK_IDS = 1024
+#: What the vocabulary takes as a word: English endings, letters, a single digit, other signs.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Minimum, number of ids, number of exceptions, bits per packed id.
 _HEADER = struct.Struct("<IHHB")
 _PAGE = "shard int, first long, n long, doc_ids array<long>, n_tokens array<int>, block_starts array<int>, blocks binary"
@@ -62,30 +67,45 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     return ids + np.uint32(least)
 
 
-@lru_cache(maxsize=2)
-def word_tokenizer(vocabulary: bytes):
-    """The tokeniser of a JSON vocabulary, made once per process."""
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts by a BPE vocabulary whose tokens carry word ends, as the tokenizers library would.
 
-    return Tokenizer.from_str(vocabulary.decode())
+    Words get a zero byte as their end.  A letter with the end of its word then
+    is a token that merges first, and the vocabulary works as plain ranks of
+    byte strings, which is several times faster.  Texts that hold a zero byte or
+    a special token go through the library itself.
+    """
 
+    def __init__(self, vocabulary: bytes):
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.library = Tokenizer.from_str(vocabulary.decode())
+        parts = json.loads(vocabulary)
+        special = [token["content"] for token in parts["added_tokens"]]
+        self.unusual = re.compile("|".join(map(re.escape, ["\0", *special])))
+        self.word = regex.compile(WORD_PATTERN)
+        written, end = byte_letters(), parts["model"]["end_of_word_suffix"]
+        ranks = {}
+        for token, rank in parts["model"]["vocab"].items():
+            if token not in special:
+                letters = token.removesuffix(end)
+                ranks[bytes(written[c] for c in letters) + (b"\0" if letters != token else b"")] = rank
+        self.ranked = tiktoken.Encoding("words", pat_str=r"[^\s\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if self.unusual.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        # A sigma at the end of a word has a lower case of its own, which the vocabulary does not use.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+        return self.ranked.encode_to_numpy(self.word.sub("\\g<0>\0", text), disallowed_special=())
 
-def encode_words(tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of some texts, and how many each text has.
 
-    For vocabularies that drop white space and let no token cross it: each
-    distinct word is encoded once and its ids are put wherever it stands.
-    """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    coded = words.flatten().dictionary_encode()
-    known = [found.ids for found in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    pool = np.fromiter((i for ids in known for i in ids), np.uint32, int(sizes.sum()))
-    at = coded.indices.to_numpy()
-    lengths = sizes[at]
-    ends = np.cumsum(lengths)
-    ids = pool[np.repeat((np.cumsum(sizes) - sizes)[at] - (ends - lengths), lengths) + np.arange(int(lengths.sum()))]
-    return ids, np.diff(np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()])
+@lru_cache(maxsize=2)
+def word_encoder(vocabulary: bytes) -> WordEncoder:
+    """The encoder of a JSON vocabulary, made once per process."""
+    return WordEncoder(vocabulary)
 
 
 def _page(shard: int, first: int, documents: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
@@ -102,19 +122,15 @@ def _pages(shared, end_id: int, page_ids: int):
     """Encode the documents of one shard in their order and put them into pages of at least ``page_ids`` ids."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
-        tokenizer, shard, first = word_tokenizer(shared.value), TaskContext.get().partitionId(), 0
+        encoder, shard, first = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         documents, held = [], 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids, sizes = encode_words(tokenizer, part.column(1))
-                for doc_id, own in zip(part.column(0).to_pylist(), np.split(ids, np.cumsum(sizes)[:-1])):
-                    documents.append((doc_id, np.append(own, np.uint32(end_id))))
-                    held += len(own) + 1
-                    if held >= page_ids:
-                        yield _page(shard, first, documents)
-                        documents, first, held = [], first + held, 0
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                documents.append((doc_id, np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id))))
+                held += len(documents[-1][1])
+                if held >= page_ids:
+                    yield _page(shard, first, documents)
+                    documents, first, held = [], first + held, 0
         if documents:
             yield _page(shard, first, documents)
 
@@ -122,7 +138,7 @@ def _pages(shared, end_id: int, page_ids: int):
 
 
 def write_token_files(
-    docs: DataFrame, vocabulary: bytes, path: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 256 << 20, page_ids: int = 1 << 18
+    docs: DataFrame, vocabulary: bytes, path: str, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text", shard_bytes: int = 48 << 20, page_ids: int = 1 << 17
 ) -> None:
     """Encode every whole text, each followed by ``end_id``, and write the ids to a new folder in ascending order of document ids.
 
@@ -132,7 +148,7 @@ def write_token_files(
     gives a folder without pages.
 
     Each shard, one file, holds a range of documents with about ``shard_bytes``
-    of text.  Texts are shuffled once and encoded where they arrive.
+    of text, which one task sorts.  Texts are shuffled once and encoded where they arrive.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -160,7 +176,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, doc_ids, sizes, starts, blocks in zip(*(column.to_pylist() for column in batch.columns)):
+            for page in zip(*batch.columns):
+                first, doc_ids, sizes, starts, blocks = (value.as_py() for value in page)
                 ids, ends = np.concatenate([unpack_block(blocks, start) for start in starts]), np.cumsum(sizes)
                 parts = [part.tobytes() for part in np.split(ids, ends[:-1])]
                 arrays = [pa.array(doc_ids, pa.int64()), pa.array(first + ends - sizes), pa.array(sizes, pa.int64()), pa.array(parts, pa.binary())]

@@ -1,11 +1,8 @@
 """Token files against the tokeniser on whole texts, odd rows included.  All texts are invented."""
 
-import os
 import random
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import functions as F
 
 from streamgate.llm import token_files
 from streamgate.session import new_run_dir
@@ -22,14 +19,14 @@ def test_blocks_return_their_ids():
     assert len(token_files.pack_block(skewed)) < 1024 * 4 / 8 + 6 * 21 + 10
 
 
-def test_word_by_word_equals_whole_texts():
-    tokenizer = token_files.word_tokenizer(token_files.word_vocabulary())
+def test_encoder_equals_library():
+    encoder = token_files.word_encoder(token_files.word_vocabulary())
     random.seed(2)
-    parts = ["'", "s", "E", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\xa0", " ", "word", " Word", "23", "!", "é", "é", "́", "中", "'ll", "Σ", "ΑΣ", "İ", "²", "\U0001f600", "<|endoftext|>"]
-    texts = ["".join(random.choice(parts) for _ in range(random.randrange(30))) for _ in range(5_000)] + [None, ""]
-    ids, sizes = token_files.encode_words(tokenizer, pa.array(texts).slice(3))
-    want = [found.ids for found in tokenizer.encode_batch([t or "" for t in texts[3:]], add_special_tokens=False)]
-    assert sizes.tolist() == [len(w) for w in want] and ids.tolist() == [i for w in want for i in w]
+    parts = ["'", "s", "E", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "word", " Word", "23", "!", "é", "e\u0301", "\u0301", "中", "'ll", "Σ", "ΑΣ", "İ", "²", "\U0001f600"]
+    for rare in ([], ["\0", "<|endoftext|>"]):
+        for _ in range(10_000):
+            text = "".join(random.choice(parts + rare) for _ in range(random.randrange(30)))
+            assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
 
 
 def test_files_hold_all_documents_in_order(spark):
@@ -43,7 +40,7 @@ def test_files_hold_all_documents_in_order(spark):
     got = token_files.read_documents(spark, path).orderBy("start").collect()
 
     assert [r["doc_id"] for r in got] == sorted((r[0] for r in rows), key=lambda i: -1 if i is None else i)
-    tokenizer = token_files.word_tokenizer(token_files.word_vocabulary())
+    tokenizer = token_files.word_encoder(token_files.word_vocabulary()).library
     encoded = sorted((r[0] or 0, [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 1]) for r in rows if r[0] is not None)
     read = [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist()) for r in got]
     assert sorted(read[1:]) == encoded
