@@ -1,6 +1,6 @@
 """Token ids in compact files: patched frame-of-reference blocks in pages that Spark writes and reads as Parquet.
 
-A block holds up to 1024 ids.  Their minimum is subtracted, and what is left is
+A block holds up to 4096 ids.  Their minimum is subtracted, and what is left is
 packed at the width that a given share of the ids fits into.  The few larger
 ones keep their high bits in a list of exceptions.  A page is one row: whole
 documents one after the other, with the place where each block starts, so that
@@ -27,11 +27,12 @@ from streamgate.llm.byte_bpe import byte_letters
 from streamgate.llm.tables import read_table
 from streamgate.session import new_run_dir
 
-BLOCK_IDS = 1024
+BLOCK_IDS = 4096
 #: What the vocabulary takes as a word: English endings, letters, a single digit, other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 #: Minimum, number of ids, number of exceptions, bits per packed id.
 _HEADER = struct.Struct("<IHHB")
+_BITS = np.uint32(1) << np.arange(32, dtype=np.uint32)
 _PAGE = "shard int, first long, n long, doc_ids array<long>, n_tokens array<int>, block_starts array<int>, blocks binary"
 _SCHEMA = pa.schema([
     ("shard", pa.int32()), ("first", pa.int64()), ("n", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
@@ -40,15 +41,17 @@ _SCHEMA = pa.schema([
 
 
 def pack_block(ids: np.ndarray, share: float = 0.95) -> bytes:
-    """One block of 1 to 65535 unsigned 32-bit ids; ``share`` of them fit into the packed width."""
-    least = int(ids.min())
-    over = (ids - least).astype("<u4")
+    """One block of 1 to 65535 unsigned 32-bit ids; ``share`` of them fit into the packed width.
+
+    The packed part lists the lowest bit of all ids, then the next one, and so on.
+    """
+    least = ids.min()
+    over = (ids - least).astype(np.uint32)
     width = int(np.partition(over, at := int(share * (len(over) - 1)))[at]).bit_length()
-    high = over.astype(np.uint64) >> np.uint64(width)
-    odd = np.flatnonzero(high)
-    bits = np.unpackbits(over.view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little") if width else np.empty(0, np.uint8)
-    packed = np.packbits(bits, bitorder="little").tobytes()
-    return _HEADER.pack(least, len(ids), len(odd), width) + odd.astype("<u2").tobytes() + high[odd].astype("<u4").tobytes() + packed
+    odd = np.flatnonzero(over > (1 << width) - 1)
+    high = over[odd].astype(np.uint64) >> np.uint64(width)
+    packed = np.packbits((over & _BITS[:width, None]).astype(bool), axis=1)
+    return _HEADER.pack(least, len(ids), len(odd), width) + odd.astype("<u2").tobytes() + high.astype("<u4").tobytes() + packed.tobytes()
 
 
 def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
@@ -56,14 +59,10 @@ def unpack_block(data: bytes, start: int = 0) -> np.ndarray:
     least, n, exceptions, width = _HEADER.unpack_from(data, start)
     start += _HEADER.size
     odd = np.frombuffer(data, "<u2", exceptions, start)
-    high = np.frombuffer(data, "<u4", exceptions, start + 2 * exceptions)
-    over = np.zeros((n, 4), np.uint8)
-    if width:
-        packed = np.frombuffer(data, np.uint8, -(-n * width // 8), start + 6 * exceptions)
-        rows = np.packbits(np.unpackbits(packed, count=n * width, bitorder="little").reshape(n, width), axis=1, bitorder="little")
-        over[:, : rows.shape[1]] = rows
-    ids = over.view("<u4")[:, 0]
-    ids[odd] |= (high.astype(np.uint64) << np.uint64(width)).astype(np.uint32)
+    high = np.frombuffer(data, "<u4", exceptions, start + 2 * exceptions).astype(np.uint64)
+    packed = np.frombuffer(data, np.uint8, width * -(-n // 8), start + 6 * exceptions).reshape(width, -(-n // 8))
+    ids = np.einsum("b,bi->i", _BITS[:width], np.unpackbits(packed, axis=1, count=n))
+    ids[odd] |= (high << np.uint64(width)).astype(np.uint32)
     return ids + np.uint32(least)
 
 

@@ -11,7 +11,7 @@ from streamgate.session import new_run_dir
 def test_blocks_return_their_ids():
     random.seed(1)
     for top in (0, 1, 200, 49_407, 2**32 - 1):
-        for n in (1, 2, 100, 1024):
+        for n in (1, 2, 100, 4096):
             ids = np.array([random.choice([random.randint(0, top), random.randint(0, top) // 1000 + 3]) for _ in range(n)], np.uint64).astype(np.uint32)
             data = b"xyz" + token_files.pack_block(ids, share=random.choice([0, 0.5, 0.95, 1]))
             assert (token_files.unpack_block(data, 3) == ids).all()
