@@ -30,6 +30,9 @@ from streamgate.session import new_run_dir
 BLOCK_IDS = 4096
 #: What the vocabulary takes as a word: English endings, letters, a single digit, other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+#: The same for lower-case texts of these signs, without properties of letters, which the standard library matches faster.
+_PLAIN_SIGNS = r"[\t\n\r -~À-ÖØ-öø-ÿ]*"
+_PLAIN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\s0-9a-zß-öø-ÿ]+"
 #: Minimum, number of ids, number of exceptions, bits per packed id.
 _HEADER = struct.Struct("<IHHB")
 _BITS = np.uint32(1) << np.arange(32, dtype=np.uint32)
@@ -71,8 +74,9 @@ class WordEncoder:
 
     Words get a zero byte as their end.  A letter with the end of its word then
     is a token that merges first, and the vocabulary works as plain ranks of
-    byte strings, which is several times faster.  Texts that hold a zero byte or
-    a special token go through the library itself.
+    byte strings, which is several times faster.  Texts with a zero byte, a
+    special token or signs so new that libraries may class them differently go
+    through the library itself.
     """
 
     def __init__(self, vocabulary: bytes):
@@ -84,21 +88,27 @@ class WordEncoder:
         parts = json.loads(vocabulary)
         special = [token["content"] for token in parts["added_tokens"]]
         self.unusual = re.compile("|".join(map(re.escape, ["\0", *special])))
-        self.word = regex.compile(WORD_PATTERN)
+        self.plain, self.plain_word, self.word = re.compile(_PLAIN_SIGNS), re.compile(_PLAIN_PATTERN), regex.compile(WORD_PATTERN)
+        known = unicodedata.ucd_3_2_0.category
+        self.settled = frozenset(sign for sign in map(chr, range(1, 0x30000)) if known(sign) not in ("Cn", "Co", "Cs"))
         written, end = byte_letters(), parts["model"]["end_of_word_suffix"]
         ranks = {}
         for token, rank in parts["model"]["vocab"].items():
             if token not in special:
                 letters = token.removesuffix(end)
                 ranks[bytes(written[c] for c in letters) + (b"\0" if letters != token else b"")] = rank
-        self.ranked = tiktoken.Encoding("words", pat_str=r"[^\s\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ranked = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> np.ndarray:
-        if self.unusual.search(text):
+        plain = self.plain.fullmatch(text)
+        if self.unusual.search(text) or not (plain or self.settled.issuperset(text)):
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
-        # A sigma at the end of a word has a lower case of its own, which the vocabulary does not use.
-        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return self.ranked.encode_to_numpy(self.word.sub("\\g<0>\0", text), disallowed_special=())
+        if plain:
+            words = self.plain_word.findall(text.lower())
+        else:
+            # A sigma at the end of a word has a lower case of its own, which the vocabulary does not use.
+            words = self.word.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
+        return self.ranked.encode_to_numpy("\0".join([*words, ""]), disallowed_special=())
 
 
 @lru_cache(maxsize=2)

@@ -23,9 +23,10 @@ def test_encoder_equals_library():
     encoder = token_files.word_encoder(token_files.word_vocabulary())
     random.seed(2)
     parts = ["'", "s", "E", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "word", " Word", "23", "!", "é", "e\u0301", "\u0301", "中", "'ll", "Σ", "ΑΣ", "İ", "²", "\U0001f600"]
-    for rare in ([], ["\0", "<|endoftext|>"]):
-        for _ in range(10_000):
-            text = "".join(random.choice(parts + rare) for _ in range(random.randrange(30)))
+    plain = [chr(c) for c in range(1, 256)] + ["'ll", "'S", " a", " É"]
+    for signs in (parts, plain, plain[31:126], [*parts, "\0", "<|endoftext|>"]):
+        for _ in range(8_000):
+            text = "".join(random.choice(signs) for _ in range(random.randrange(30)))
             assert encoder.encode(text).tolist() == encoder.library.encode(text, add_special_tokens=False).ids
 
 
