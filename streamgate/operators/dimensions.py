@@ -17,6 +17,9 @@ VEHICLE_ATTRS = ("make", "model", "vehicle_class", "year", "depot", "driver_id",
 VEHICLE_COLUMNS = ("device_id", *VEHICLE_ATTRS)
 DRIVER_ATTRS = ("name", "license_category", "hired_date")
 DRIVER_COLUMNS = ("driver_id", *DRIVER_ATTRS)
+#: Column types of the landed files, in file order.
+VEHICLE_TYPES = {c: "int" if c in ("year", "max_safe_temp") else "string" for c in VEHICLE_COLUMNS}
+DRIVER_TYPES = {c: "date" if c == "hired_date" else "string" for c in DRIVER_COLUMNS}
 INT_TEXT = r"^\s*[+-]?\d+\s*$"
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
@@ -31,28 +34,37 @@ def date_from_text(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def _converted(column: str, kind: str) -> Column:
+    return {"int": int_from_text, "date": date_from_text, "string": lambda text: text}[kind](F.col(column))
+
+
+def typed(lines: DataFrame, key: str, types: dict[str, str], extra: Sequence[str] = ()) -> DataFrame:
+    """Lines with a key, each column converted to its type (``int``, ``date`` or ``string``); what does not fit becomes NULL."""
+    return lines.where(F.col(key).isNotNull()).select(*(_converted(c, kind).alias(c) for c, kind in types.items()), *extra)
+
+
+def misfits(lines: DataFrame, key: str, types: dict[str, str], lineage: Sequence[str] = ("source_file", "landed_at")) -> DataFrame:
+    """Values that ``typed`` turns into NULL although they are not blank, one row each, with their text as written.
+
+    Returns the ``lineage`` columns, ``record_id, column_name, raw_value``.
+    Repeated lines give their values again.
+    """
+    values = [
+        F.struct(F.lit(c).alias("column_name"), F.when(_converted(c, kind).isNull() & F.col(c).rlike(r"\S"), F.col(c)).alias("raw_value"))
+        for c, kind in types.items() if kind != "string"
+    ]
+    each = lines.where(F.col(key).isNotNull()).select(*lineage, F.col(key).alias("record_id"), F.explode(F.array(*values)).alias("value"))
+    return each.select(*lineage, "record_id", "value.*").where(F.col("raw_value").isNotNull())
+
+
 def typed_vehicles(landing: DataFrame, lineage: bool = False) -> DataFrame:
     """Vehicle lines typed to the published schema, lines without a device id dropped."""
-    extra = ["source_file", "landed_at"] if lineage else []
-    return landing.where(F.col("device_id").isNotNull()).select(
-        "device_id",
-        "make",
-        "model",
-        "vehicle_class",
-        int_from_text(F.col("year")).alias("year"),
-        "depot",
-        "driver_id",
-        int_from_text(F.col("max_safe_temp")).alias("max_safe_temp"),
-        *extra,
-    )
+    return typed(landing, "device_id", VEHICLE_TYPES, ["source_file", "landed_at"] if lineage else [])
 
 
 def typed_drivers(landing: DataFrame, lineage: bool = False) -> DataFrame:
     """Driver lines typed to the published schema, lines without a driver id dropped."""
-    extra = ["source_file", "landed_at"] if lineage else []
-    return landing.where(F.col("driver_id").isNotNull()).select(
-        "driver_id", "name", "license_category", date_from_text(F.col("hired_date")).alias("hired_date"), *extra
-    )
+    return typed(landing, "driver_id", DRIVER_TYPES, ["source_file", "landed_at"] if lineage else [])
 
 
 def _latest(attrs: Sequence[str]) -> Column:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamgate.functions.timefmt import utc_instant
 from streamgate.operators import dimensions as dim
@@ -153,11 +152,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def inferred_schema(spark: SparkSession, landing: DataFrame) -> T.StructType:
-    """The fixed schema that incremental CSV readers use: the inferred type per column."""
-    types = {"int": T.IntegerType(), "date": T.DateType(), "string": T.StringType()}
-    rows = _infer_columns(landing, "landing").orderBy("position").collect()
-    return T.StructType([T.StructField(r["column_name"], types[r["inferred_type"]]) for r in rows])
+def landing_misfits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the dimension files that do not fit their column's type, with their text as written."""
+    vehicles = dim.misfits(inputs.vehicle_landing(spark, data_dir), "device_id", dim.VEHICLE_TYPES)
+    drivers = dim.misfits(inputs.driver_landing(spark, data_dir), "driver_id", dim.DRIVER_TYPES)
+    return vehicles.select(F.lit("vehicles").alias("dataset"), "*").unionByName(drivers.select(F.lit("drivers").alias("dataset"), "*"))
 
 
 # Reference SQL (DuckDB, input tables registered as views under their names)
@@ -179,6 +178,17 @@ _TYPED_DRIVERS_SQL = """
     FROM driver_landing WHERE driver_id IS NOT NULL
 """
 
+LANDING_MISFITS_SQL = """
+SELECT 'vehicles' AS dataset, source_file, landed_at AT TIME ZONE 'UTC' AS landed_at, device_id AS record_id, column_name, raw_value
+FROM (SELECT * FROM vehicle_landing WHERE device_id IS NOT NULL)
+CROSS JOIN LATERAL (VALUES ('year', year), ('max_safe_temp', max_safe_temp)) v(column_name, raw_value)
+WHERE regexp_matches(raw_value, '\\S') AND NOT (regexp_matches(raw_value, '^\\s*[+-]?[0-9]+\\s*$') AND TRY_CAST(trim(raw_value) AS INTEGER) IS NOT NULL)
+UNION ALL
+SELECT 'drivers', source_file, landed_at AT TIME ZONE 'UTC', driver_id, 'hired_date', hired_date FROM driver_landing
+WHERE driver_id IS NOT NULL AND regexp_matches(hired_date, '\\S')
+  AND NOT (regexp_matches(hired_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') AND TRY_CAST(hired_date AS DATE) IS NOT NULL)
+"""
+
 VEHICLES_INGEST_SQL = f"""
 SELECT device_id, make, model, vehicle_class, year, depot, driver_id, max_safe_temp
 FROM ({_TYPED_VEHICLES_SQL})

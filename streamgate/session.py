@@ -53,3 +53,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def files_of(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds a path, and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file on the shared storage, or None if there is none."""
+    files, found = files_of(spark, path)
+    if not files.exists(found):
+        return None
+    stream = files.open(found)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small text file on the shared storage."""
+    files, found = files_of(spark, path)
+    stream = files.create(found, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()

@@ -18,16 +18,18 @@ from streamgate.functions.payload import READING_FIELDS
 from streamgate.operators import dimensions
 from streamgate.operators.messages import parse
 from streamgate.plans import layers, replay
-from streamgate.session import new_run_dir, stored, use_utc
+from streamgate.session import files_of, new_run_dir, stored, use_utc
 from streamgate.sources import inputs, landing
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
 from streamgate.streaming.refresh import Refresh
+from streamgate.streaming.sinks import batch_folder
 from streamgate.streaming.topic import read_landed_records
 
 def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker dump in ``data_dir`` as a stream from its earliest record."""
     table = inputs.table_path(data_dir, inputs.MESSAGES)
-    if _path(spark, table)[0].getFileStatus(_path(spark, table)[1]).isDirectory():
+    files, path = files_of(spark, table)
+    if files.getFileStatus(path).isDirectory():
         return read_landed_records(spark, table)
     return read_landed_records(spark, data_dir, file_glob=f"{inputs.MESSAGES}.parquet")
 
@@ -49,23 +51,13 @@ def land_dimension_files(spark: SparkSession, lake: Lakehouse, dataset: str, lin
         # Files of different folders may share a name, so the whole path tells them apart.
         stem = row["source_file"].rstrip("/").split("/")[-1]
         target = f"{lake.landing(dataset)}/{stem}-{hashlib.sha1(row['source_file'].encode()).hexdigest()[:12]}"
-        if not _exists(spark, target):
+        files, path = files_of(spark, target)
+        if not files.exists(path):
             landing.export_csv(lines.where(F.col("source_file") == row["source_file"]).select(*columns), target)
         landed.append(target)
     return landed
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    files, p = _path(spark, path)
-    return bool(files.exists(p))
-
-
-def _path(spark: SparkSession, path: str) -> tuple:
-    """The file system that holds a path, and the path in its terms."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def new_lake(spark: SparkSession, name: str) -> Lakehouse:
     use_utc(spark)
     return Lakehouse(spark, new_run_dir(spark, name))
@@ -184,7 +176,7 @@ def stream_device_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = new_lake(spark, "stream-health")
     clean = layers.telemetry(inputs.messages(spark, data_dir))
-    clean.write.parquet(f"{lake.path('telemetry')}/batch-000000000")
+    clean.write.parquet(batch_folder(lake.path("telemetry"), 0))
     refresh = Refresh(lake, None)
     refresh.device_health()
     return refresh.table("device_health")

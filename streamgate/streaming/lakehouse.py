@@ -2,19 +2,27 @@
 
 Streaming tables are written by ``foreachBatch`` into one sub-folder per
 micro-batch id (``batch-000042``), overwritten if a batch is retried, so each
-batch lands exactly once and a table folder can also hold a batch-written
-rebuild.  Tables are published in the session catalog as external Parquet
-tables in the ``bronze``, ``silver`` and ``gold`` namespaces with a comment and,
-except for the dimensions, a ``quality`` property.
+batch lands exactly once.  Streams that read a table see its batch folders only;
+batch readers and the catalog see everything in the table's current folder.
+Which folder that is stands in a small file beside the tables, so that any later
+job continues where the last one stopped.
+
+Tables are published in the session catalog as external Parquet tables in the
+``bronze``, ``silver`` and ``gold`` namespaces with a comment and, except for the
+dimensions, a ``quality`` property.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from streamgate.session import files_of, read_text, write_text
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -39,35 +47,74 @@ SPECS = {t.name: t for t in TABLES}
 
 
 class Lakehouse:
-    """Paths, readers and catalog entries of the eight tables under one root folder."""
+    """Paths, readers and catalog entries of the eight tables under one root folder.
+
+    ``versions`` names a table's current folder and ``checkpoints`` the one of
+    its stream, ``v0`` for both at first.  ``feeds`` lists the folders whose
+    batches its readers' streams take; it grows when a table moves on without
+    its rows being new.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.versions: dict[str, str] = {}
+        state = json.loads(read_text(spark, self._state_file()) or "{}")
+        self.versions: dict[str, str] = state.get("versions", {})
+        self.checkpoints: dict[str, str] = state.get("checkpoints", {})
+        self.feeds: dict[str, list[str]] = state.get("feeds", {})
+
+    def _state_file(self) -> str:
+        return f"{self.root}/_tables.json"
+
+    def _save(self) -> None:
+        state = {"versions": self.versions, "checkpoints": self.checkpoints, "feeds": self.feeds}
+        write_text(self.spark, self._state_file(), json.dumps(state, indent=1, sort_keys=True))
 
     def path(self, name: str) -> str:
-        spec = SPECS[name]
-        version = self.versions.get(name, "v0")
-        return f"{self.root}/{spec.layer}/{name}/{version}"
+        return f"{self.root}/{SPECS[name].layer}/{name}/{self.versions.get(name, 'v0')}"
 
     def checkpoint(self, name: str) -> str:
-        version = self.versions.get(name, "v0")
-        return f"{self.root}/_checkpoints/{name}/{version}"
+        return f"{self.root}/_checkpoints/{name}/{self.checkpoints.get(name, 'v0')}"
 
     def landing(self, dataset: str) -> str:
         return f"{self.root}/landing/{dataset}"
 
+    def metrics(self, name: str) -> str:
+        """Where the counts of a table's rules lie, one folder per micro-batch."""
+        return f"{self.root}/_rule_counts/{name}/{self.checkpoints.get(name, 'v0')}"
+
     def new_version(self, name: str, version: str) -> None:
-        """Point ``name`` at a fresh folder and checkpoint, leaving the old ones untouched."""
+        """Point ``name`` at a fresh folder and checkpoint, leaving the old ones untouched.
+
+        Streams that read the table take the batches of the new folder.
+        """
+        self.versions[name] = self.checkpoints[name] = version
+        self.feeds[name] = [version]
+        self._save()
+
+    def move_rows(self, name: str, version: str) -> None:
+        """Point ``name`` at a folder that already holds its rows, written anew.
+
+        Its own stream goes on from its checkpoint and adds batches there.  Streams that read the table
+        take batches of the old and the new folder, so they miss none and read
+        no row again, as rewritten rows do not lie in batch folders.
+        """
+        if SPECS[name].streaming:
+            self.feeds[name] = [*self.feeds.get(name, ["v0"]), version]
         self.versions[name] = version
+        self._save()
+
+    def replace(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
+        """Write a table's rows to a new folder and move its readers and catalog entry there once it is complete."""
+        version = f"r{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{SPECS[name].layer}/{name}/{version}")
+        self.move_rows(name, version)
+        self.publish(name, schema)
 
     def exists(self, name: str) -> bool:
-        """Whether the table's folder has been written (checked through Hadoop's file system)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(path))
+        """Whether the table's folder has been written."""
+        files, path = files_of(self.spark, self.path(name))
+        return bool(files.exists(path))
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", "true")
@@ -76,7 +123,11 @@ class Lakehouse:
         return reader.parquet(self.path(name))
 
     def read_stream(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.readStream.option("recursiveFileLookup", "true").schema(schema).parquet(self.path(name))
+        """The table's micro-batches as a stream; the table need not exist yet."""
+        folders = self.feeds.get(name, ["v0"])
+        base = f"{self.root}/{SPECS[name].layer}/{name}"
+        batches = f"{base}/{{{','.join(folders)}}}/batch-*"
+        return self.spark.readStream.option("recursiveFileLookup", "true").schema(schema).parquet(batches)
 
     def publish(self, name: str, schema: T.StructType) -> None:
         """Create the namespace if absent and (re)register the table over its current folder."""

@@ -1,29 +1,31 @@
 """The streaming refresh: raw, dimensions, clean and quarantine, then the reports.
 
-Each streaming table is its own query with its own checkpoint; a triggered
-refresh runs them in dependency order with ``availableNow`` and stops when
-the input is exhausted.  The daily summary is recomputed in batch and
-replaces its table.  The same operators as the batch layers are used.
+Each streaming table is its own query with its own checkpoint.  A triggered
+refresh runs them in dependency order with ``availableNow`` and stops when the
+input is exhausted; a continuous one starts them all and lets them run.  The
+daily summary is recomputed in batch and replaces its table.  The same
+operators as the batch layers are used.
 """
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from streamgate.operators import dimensions, quality
 from streamgate.operators.eventtime import SORTED_STREAMS, deduplicate_stream, window_health_stream
 from streamgate.operators.messages import capture, parse
 from streamgate.plans import layers
-from streamgate.sources import landing
+from streamgate.session import files_of
+from streamgate.streaming import landed
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
-from streamgate.streaming.sinks import run_to_end, start_append
+from streamgate.streaming.sinks import batch_folder, counted, late_rows, run_to_end, start, start_append, total_counts
 
-NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 DEDUP_DELAY = "10 minutes"
 WINDOW_DELAY = "15 minutes"
 #: Columns of the raw table that say which copy of a reading came first.
@@ -76,62 +78,47 @@ SCHEMAS = {
     "overheat_alerts": ALERT_SCHEMA,
     "fleet_daily_summary": SUMMARY_SCHEMA,
 }
-VEHICLE_CSV = landing.text_schema(list(dimensions.VEHICLE_COLUMNS))
-DRIVER_CSV = landing.text_schema(list(dimensions.DRIVER_COLUMNS))
-
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+KEPT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
 
 
 @dataclass
 class RefreshOptions:
     """How a refresh runs.
 
-    ``available_now`` processes what is available and stops (a triggered
-    refresh); otherwise queries keep running on a processing-time trigger.
     ``rocksdb_state`` keeps dedup and window state in RocksDB instead of the
     JVM heap, for key counts that do not fit in memory; like the shuffle
     partition count, it is fixed when a checkpoint is first created.
+    ``interval`` is how often a continuous refresh looks for new input.
     """
 
     gate_first: bool = False
     include_unknown: bool = False
-    available_now: bool = True
     rocksdb_state: bool = False
-    metrics: dict[str, int] = field(default_factory=dict)
+    interval: str = "1 minute"
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
 
-def capture_stream(topic: DataFrame) -> DataFrame:
-    return capture(topic)
-
-
 def clean_stream(raw: DataFrame, gate_first: bool = False) -> DataFrame:
-    """Parsed raw rows, deduplicated within a 10-minute watermark, gated by the drop rule.
-
-    The drop and warn rules are counted with ``observe`` on the deduplicated
-    rows, so each micro-batch reports their pass and fail counts.
-    """
+    """Parsed raw rows, deduplicated within a 10-minute watermark; the writer applies the drop rule to them."""
     parsed = parse(raw, keep=("ingested_at", *BROKER_ORDER))
-    valid = quality.valid_reading()
-    if gate_first:
-        deduped = deduplicate_stream(quality.keep_valid(parsed), layers.READING_KEY, "ts", DEDUP_DELAY, BROKER_ORDER)
-    else:
-        deduped = deduplicate_stream(parsed, layers.READING_KEY, "ts", DEDUP_DELAY, BROKER_ORDER)
-    ok = F.coalesce(valid, F.lit(False))
-    loc = quality.plausible_location()
-    observed = deduped.observe(
-        "reading_rules",
-        F.count_if(ok).alias("valid_record_passed"),
-        F.count_if(~ok).alias("valid_record_failed"),
-        F.count_if(ok & loc).alias("plausible_location_passed"),
-        F.count_if(ok & ~loc).alias("plausible_location_failed"),
-    )
-    return quality.keep_valid(observed).select(*layers.CLEAN_COLUMNS)
+    return deduplicate_stream(quality.keep_valid(parsed) if gate_first else parsed, layers.READING_KEY, "ts", DEDUP_DELAY, BROKER_ORDER)
+
+
+def reading_counts() -> dict[str, Column]:
+    """Pass and fail counts of the reading rules over deduplicated rows; the warn rule counts valid rows only."""
+    valid, located = F.coalesce(quality.valid_reading(), F.lit(False)), quality.plausible_location()
+    return {
+        "valid_record_passed": F.count_if(valid),
+        "valid_record_failed": F.count_if(~valid),
+        "plausible_location_passed": F.count_if(valid & located),
+        "plausible_location_failed": F.count_if(valid & ~located),
+    }
 
 
 def quarantine_stream(raw: DataFrame, include_unknown: bool = False) -> DataFrame:
@@ -143,16 +130,16 @@ def health_stream(clean: DataFrame) -> DataFrame:
     return window_health_stream(clean, WINDOW_DELAY, "10 minutes")
 
 
-def _sum_metrics(progress: list[dict], into: dict[str, int]) -> None:
-    for p in progress:
-        for values in (p["observedMetrics"] or {}).values():
-            row = values.asDict() if hasattr(values, "asDict") else dict(values)
-            for k, v in row.items():
-                into[k] = into.get(k, 0) + int(v or 0)
+#: Rules by the table whose stream counts them.
+RULES = {
+    "telemetry": (("valid_record", "drop"), ("plausible_location", "warn")),
+    "vehicles": (("has_device_id", "drop"),),
+    "drivers": (("has_driver_id", "drop"),),
+}
 
 
 class Refresh:
-    """Triggered (or continuous) refresh of the eight tables in one lakehouse."""
+    """Triggered or continuous refresh of the eight tables in one lakehouse."""
 
     def __init__(self, lake: Lakehouse, topic: DataFrame, options: RefreshOptions | None = None):
         self.lake = lake
@@ -160,73 +147,93 @@ class Refresh:
         self.topic = topic
         self.options = options or RefreshOptions()
 
-    def _run(self, name: str, stream: DataFrame, output_mode: str = "append", no_data_batches: bool = True, sorted_batches: bool = False) -> list[dict]:
-        conf = self.spark.conf
-        checked = conf.get(SORTED_STREAMS)
-        conf.set(SORTED_STREAMS, str(not sorted_batches).lower())
-        previous = conf.get(NO_DATA_BATCHES, "true")
-        previous_provider = conf.get(STATE_PROVIDER, None)
-        conf.set(NO_DATA_BATCHES, str(no_data_batches).lower())
+    def _start(self, name: str, stream: DataFrame, continuous: bool, sorted_batches: bool = False, **outputs) -> StreamingQuery:
+        """Start the query of one table (``outputs``: see ``write_batches``).  Settings hold for it from its start on and are then put back."""
+        settings = {SORTED_STREAMS: str(not sorted_batches).lower(), KEPT_PROGRESS: "100000"}
         if self.options.rocksdb_state:
-            conf.set(STATE_PROVIDER, ROCKSDB_PROVIDER)
+            settings[STATE_PROVIDER] = ROCKSDB_PROVIDER
+        before = {key: self.spark.conf.get(key, None) for key in settings}
         try:
-            query = start_append(
-                stream,
-                self.lake.path(name),
-                self.lake.checkpoint(name),
-                f"{name}_{uuid.uuid4().hex[:8]}",
-                available_now=self.options.available_now,
-                output_mode=output_mode,
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            return start_append(
+                stream, self.lake.path(name), self.lake.checkpoint(name), f"{name}_{uuid.uuid4().hex[:8]}", available_now=not continuous,
+                processing_time=self.options.interval, counts_path=self.lake.metrics(name), **outputs,
             )
         finally:
-            conf.set(NO_DATA_BATCHES, previous)
-            conf.set(SORTED_STREAMS, checked)
-            if self.options.rocksdb_state:
-                if previous_provider is None:
-                    conf.unset(STATE_PROVIDER)
-                else:
-                    conf.set(STATE_PROVIDER, previous_provider)
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
+
+    def _run(self, name: str, query: StreamingQuery) -> list[dict]:
         progress = run_to_end(query)
         self.lake.publish(name, SCHEMAS[name])
         return progress
 
+    def start_raw(self, continuous: bool = False) -> StreamingQuery:
+        return self._start("telemetry_raw", capture(self.topic), continuous)
+
+    def start_dimension(self, name: str, continuous: bool = False) -> StreamingQuery:
+        """Read the CSV files that land, by the column types stored once for all of them (see :mod:`streamgate.streaming.landed`)."""
+        types, key = landed.column_types(self.lake, name), landed.KEYS[name]
+        counts = {f"has_{key}_passed": F.count_if(F.col(key).isNotNull()), f"has_{key}_failed": F.count_if(F.col(key).isNull())}
+
+        def typed(lines: DataFrame) -> DataFrame:
+            return dimensions.typed(lines, key, types)
+
+        beside = {landed.misfit_path(self.lake, name): lambda lines: dimensions.misfits(lines, key, types)}
+        return self._start(name, landed.line_stream(self.lake, name, types), continuous, transform=typed, counts=counts, beside=beside)
+
+    def _start_clean(self, raw: DataFrame, continuous: bool) -> StreamingQuery:
+        def gate(rows: DataFrame) -> DataFrame:
+            return quality.keep_valid(rows).select(*layers.CLEAN_COLUMNS)
+
+        return self._start("telemetry", clean_stream(raw, self.options.gate_first), continuous, sorted_batches=True, transform=gate, counts=reading_counts())
+
+    def start_clean(self, continuous: bool = False) -> StreamingQuery:
+        return self._start_clean(self.lake.read_stream("telemetry_raw", RAW_SCHEMA), continuous)
+
+    def start_quarantine(self, continuous: bool = False) -> StreamingQuery:
+        raw = self.lake.read_stream("telemetry_raw", RAW_SCHEMA)
+        return self._start("telemetry_quarantine", quarantine_stream(raw, self.options.include_unknown), continuous)
+
+    def start_health(self, continuous: bool = False) -> StreamingQuery:
+        return self._start("device_health", health_stream(self.lake.read_stream("telemetry", CLEAN_SCHEMA)), continuous)
+
+    def start_alerts(self, continuous: bool = False) -> StreamingQuery:
+        """Readings against the dimensions, which are read again in every micro-batch."""
+
+        def alerts(readings: DataFrame) -> DataFrame:
+            return layers.overheat_alerts(readings, self.table("vehicles"), self.table("drivers"))
+
+        return self._start("overheat_alerts", self.lake.read_stream("telemetry", CLEAN_SCHEMA), continuous, transform=alerts)
+
+    def start_summary(self) -> StreamingQuery:
+        """Replace the daily summary whenever readings or vehicles are added."""
+        changes = [self.lake.read_stream(name, SCHEMAS[name]).select("device_id") for name in ("telemetry", "vehicles")]
+
+        def replace(added: DataFrame, batch_id: int) -> None:
+            self.daily_summary()
+
+        writer = changes[0].unionByName(changes[1]).writeStream.foreachBatch(replace)
+        checkpoint = f"{self.lake.root}/_checkpoints/fleet_daily_summary/changes"
+        return start(writer, checkpoint, f"fleet_daily_summary_{uuid.uuid4().hex[:8]}", False, self.options.interval)
+
     def raw(self) -> list[dict]:
-        return self._run("telemetry_raw", capture_stream(self.topic))
+        return self._run("telemetry_raw", self.start_raw())
 
     def dimension(self, name: str) -> list[dict]:
-        csv_schema, typed = (VEHICLE_CSV, dimensions.typed_vehicles) if name == "vehicles" else (DRIVER_CSV, dimensions.typed_drivers)
-        key = "device_id" if name == "vehicles" else "driver_id"
-        rule = "has_device_id" if name == "vehicles" else "has_driver_id"
-        lines = self.spark.readStream.options(**landing.CSV_OPTIONS).option("recursiveFileLookup", "true").schema(csv_schema).csv(
-            self.lake.landing(name)
-        )
-        observed = lines.observe(
-            f"{name}_rules",
-            F.count_if(F.col(key).isNotNull()).alias(f"{rule}_passed"),
-            F.count_if(F.col(key).isNull()).alias(f"{rule}_failed"),
-        )
-        progress = self._run(name, typed(observed))
-        _sum_metrics(progress, self.options.metrics)
-        return progress
-
-    def rule_report(self) -> DataFrame:
-        """Pass and fail counts per named rule, summed over the micro-batches this refresh ran."""
-        m = self.options.metrics
-        rows = [
-            (rule, table, action, int(m.get(f"{rule}_passed", 0)), int(m.get(f"{rule}_failed", 0)))
-            for rule, table, action in (
-                ("valid_record", "telemetry", "drop"),
-                ("plausible_location", "telemetry", "warn"),
-                ("has_device_id", "vehicles", "drop"),
-                ("has_driver_id", "drivers", "drop"),
-            )
-        ]
-        return self.spark.createDataFrame(rows, "rule_name string, table_name string, action string, passed bigint, failed bigint")
+        return self._run(name, self.start_dimension(name))
 
     def clean(self) -> list[dict]:
-        raw = self.lake.read_stream("telemetry_raw", RAW_SCHEMA)
-        progress = self._run("telemetry", clean_stream(raw, self.options.gate_first), sorted_batches=True)
-        _sum_metrics(progress, self.options.metrics)
+        return self._counted_clean(self.start_clean())
+
+    def _counted_clean(self, query: StreamingQuery) -> list[dict]:
+        """Run the clean query and store how many rows each micro-batch dropped as late, beside its other counts."""
+        progress = self._run("telemetry", query)
+        late = [(batch_id, "valid_record_late", rows) for batch_id, rows in late_rows(progress).items() if rows]
+        if late:
+            counts = self.spark.createDataFrame(late, "batch_id long, name string, value long")
+            counts.coalesce(1).write.mode("overwrite").parquet(batch_folder(f"{self.lake.metrics('telemetry')}/late", late[0][0]))
         return progress
 
     def clean_from_topic(self) -> int:
@@ -236,25 +243,16 @@ class Refresh:
         data batch reached, which the next refresh then starts from.  Returns
         how many rows the watermark dropped as late.
         """
-        stream = clean_stream(capture(self.topic), self.options.gate_first)
-        progress = self._run("telemetry", stream, sorted_batches=True)
-        _sum_metrics(progress, self.options.metrics)
-        return sum(op["numRowsDroppedByWatermark"] for p in progress for op in p["stateOperators"])
+        return sum(late_rows(self._counted_clean(self._start_clean(capture(self.topic), False))).values())
 
     def quarantine(self) -> list[dict]:
-        raw = self.lake.read_stream("telemetry_raw", RAW_SCHEMA)
-        return self._run("telemetry_quarantine", quarantine_stream(raw, self.options.include_unknown))
+        return self._run("telemetry_quarantine", self.start_quarantine())
 
     def device_health(self) -> list[dict]:
-        clean = self.lake.read_stream("telemetry", CLEAN_SCHEMA)
-        return self._run("device_health", health_stream(clean))
+        return self._run("device_health", self.start_health())
 
     def overheat_alerts(self) -> list[dict]:
-        """Stream-static joins; the dimension tables are read again at every refresh."""
-        clean = self.lake.read_stream("telemetry", CLEAN_SCHEMA)
-        vehicles = self.table("vehicles")
-        drivers = self.table("drivers")
-        return self._run("overheat_alerts", layers.overheat_alerts(clean, vehicles, drivers))
+        return self._run("overheat_alerts", self.start_alerts())
 
     def daily_summary(self) -> None:
         """Replace the summary with a full recompute over all clean readings and vehicles.
@@ -263,16 +261,10 @@ class Refresh:
         it, so readers never see a half-written table.
         """
         summary = layers.fleet_daily_summary(self.table("telemetry"), self.table("vehicles"))
-        self.lake.new_version("fleet_daily_summary", f"r{uuid.uuid4().hex[:12]}")
-        summary.write.mode("errorifexists").parquet(self.lake.path("fleet_daily_summary"))
-        self.lake.publish("fleet_daily_summary", SCHEMAS["fleet_daily_summary"])
+        self.lake.replace("fleet_daily_summary", summary, SCHEMAS["fleet_daily_summary"])
 
     def table(self, name: str) -> DataFrame:
-        if name == "fleet_daily_summary" and "fleet_daily_summary" not in self.lake.versions:
-            return _empty(self.spark, name)
-        if not self.lake.exists(name):
-            return _empty(self.spark, name)
-        return self.lake.read(name, SCHEMAS[name])
+        return self.lake.read(name, SCHEMAS[name]) if self.lake.exists(name) else _empty(self.spark, name)
 
     def run(self) -> None:
         """All tables in dependency order."""
@@ -285,9 +277,68 @@ class Refresh:
         self.overheat_alerts()
         self.daily_summary()
 
+    def start_all(self) -> ContinuousRefresh:
+        """Start all eight tables at once; each goes on as its input arrives, until the result is stopped."""
+        for path in (self.lake.landing("vehicles"), self.lake.landing("drivers"), *(self.lake.path(spec.name) for spec in TABLES if spec.streaming)):
+            files, folder = files_of(self.spark, path)
+            files.mkdirs(folder)
+        for spec in TABLES:
+            if spec.streaming:
+                self.lake.publish(spec.name, SCHEMAS[spec.name])
+        steps = [
+            self.start_raw, lambda c: self.start_dimension("vehicles", c), lambda c: self.start_dimension("drivers", c),
+            self.start_clean, self.start_quarantine, self.start_health, self.start_alerts, lambda c: self.start_summary(),
+        ]
+        queries: list[StreamingQuery] = []
+        try:
+            for step in steps:
+                queries.append(step(True))
+        except Exception:
+            for query in queries:
+                query.stop()
+            raise
+        return ContinuousRefresh(queries)
+
+    def rule_counts(self) -> DataFrame:
+        """Stored counts of all rules: ``table_name, batch_id, name, value``, whatever refresh took them."""
+        found = None
+        for name in RULES:
+            path = self.lake.metrics(name)
+            files, folder = files_of(self.spark, path)
+            if files.exists(folder):
+                counts = counted(self.spark, path).select(F.lit(name).alias("table_name"), "*")
+                found = counts if found is None else found.unionByName(counts)
+        return self.spark.createDataFrame([], "table_name string, batch_id long, name string, value long") if found is None else found
+
+    def rule_report(self) -> DataFrame:
+        """Pass and fail counts per named rule over all refreshes of the current tables."""
+        totals = total_counts(self.rule_counts())
+        rows = [(rule, table, action, totals.get(f"{rule}_passed", 0), totals.get(f"{rule}_failed", 0)) for table, rules in RULES.items() for rule, action in rules]
+        return self.spark.createDataFrame(rows, "rule_name string, table_name string, action string, passed bigint, failed bigint")
+
     def report(self) -> DataFrame:
         """One row per table: name, layer, row count and quality property."""
         rows = []
         for spec in TABLES:
             rows.append((spec.name, spec.layer, self.table(spec.name).count(), spec.quality))
         return self.spark.createDataFrame(rows, "table_name string, layer string, row_count bigint, quality string")
+
+
+@dataclass
+class ContinuousRefresh:
+    """The running queries of a continuous refresh, in dependency order."""
+
+    queries: list[StreamingQuery]
+
+    def catch_up(self) -> None:
+        """Wait until everything that has arrived is in all tables."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Finish what has arrived, then stop.  A later refresh, triggered or continuous, goes on from there."""
+        try:
+            self.catch_up()
+        finally:
+            for query in self.queries:
+                query.stop()
