@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamgate.functions.payload import READING_FIELDS
 from streamgate.functions.timefmt import utc_date, utc_hour
-from streamgate.operators.eventtime import behind_watermark, window_start
+from streamgate.operators import quality
+from streamgate.operators.eventtime import behind_watermark, first_by, window_start
+from streamgate.operators.messages import ENVELOPE, parse_records
 from streamgate.plans import layers
 from streamgate.sources import inputs
 
@@ -58,6 +61,35 @@ def _same_group(left: DataFrame, right: DataFrame):
     return (left["date"] == right["date"]) & left["depot"].eqNullSafe(right["depot"])
 
 
+def rule_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, fail and late counts of every rule for each hour in which records or dimension lines arrive.
+
+    The batch form of the counts that hourly refreshes store with their
+    micro-batches: the deduplication watermark moves from hour to hour.
+    """
+    messages = inputs.messages(spark, data_dir)
+    parsed = parse_records(messages).withColumn("refresh_hour", utc_hour(F.col("timestamp")))
+    marked = behind_watermark(parsed, "refresh_hour", "ts", 600)
+    late = marked.where("late").groupBy("refresh_hour").agg(F.count("*").alias("late"))
+    kept = first_by(marked.where("NOT late").select(*READING_FIELDS, *ENVELOPE, "refresh_hour"), layers.READING_KEY, ENVELOPE)
+    valid, located = F.coalesce(quality.valid_reading(), F.lit(False)), quality.plausible_location()
+    judged = kept.groupBy("refresh_hour").agg(
+        F.count_if(valid).alias("valid"), F.count_if(~valid).alias("invalid"), F.count_if(valid & located).alias("located"), F.count_if(valid & ~located).alias("elsewhere")
+    )
+    readings = judged.join(late, "refresh_hour", "full").na.fill(0).selectExpr(
+        "refresh_hour", "stack(2, 'valid_record', 'drop', valid, invalid, late, 'plausible_location', 'warn', located, elsewhere, 0L) AS (rule_name, action, passed, failed, late)"
+    ).select("refresh_hour", "rule_name", F.lit("telemetry").alias("table_name"), "action", "passed", "failed", "late")
+
+    def landed(lines: DataFrame, table: str, key: str) -> DataFrame:
+        counts = lines.groupBy(utc_hour(F.col("landed_at")).alias("refresh_hour")).agg(F.count(key).alias("passed"), F.count_if(F.col(key).isNull()).alias("failed"))
+        names = [F.lit(value).alias(name) for name, value in (("rule_name", f"has_{key}"), ("table_name", table), ("action", "drop"))]
+        return counts.select("refresh_hour", *names, "passed", "failed", F.lit(0).cast("long").alias("late"))
+
+    vehicles = landed(inputs.vehicle_landing(spark, data_dir), "vehicles", "device_id")
+    drivers = landed(inputs.driver_landing(spark, data_dir), "drivers", "driver_id")
+    return readings.unionByName(vehicles).unionByName(drivers).where("passed + failed + late > 0")
+
+
 # Reference SQL (DuckDB, input tables registered as views under their names).
 
 LATE_WINDOW_ROWS_SQL = "WITH " + layers.PARSED_READINGS_CTE + """

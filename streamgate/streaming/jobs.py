@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from streamgate.functions.payload import READING_FIELDS
 from streamgate.operators import dimensions
 from streamgate.operators.messages import parse
-from streamgate.plans import layers, replay
+from streamgate.plans import dims, layers, replay
 from streamgate.session import files_of, new_run_dir, stored, use_utc
 from streamgate.sources import inputs, landing
+from streamgate.streaming import maintenance
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
 from streamgate.streaming.refresh import Refresh
 from streamgate.streaming.sinks import batch_folder
@@ -143,6 +144,22 @@ def rebuild(refresh: Refresh) -> None:
         run()
 
 
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that a full refresh leaves, and report each table's rows and small files afterwards."""
+    refresh = refresh_once(spark, data_dir, new_lake(spark, "compaction"))
+    rows = []
+    for spec in TABLES:
+        maintenance.compact(refresh, spec.name)
+        rows.append((spec.name, refresh.table(spec.name).count(), maintenance.small_files(refresh, spec.name)[0]))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, small_files bigint")
+
+
+def driver_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the personal data of drivers without a current vehicle from the tables of a full refresh."""
+    refresh = refresh_once(spark, data_dir, new_lake(spark, "erasure"))
+    return maintenance.erase_drivers(refresh, dims.vehicle_current(spark, data_dir))
+
+
 def fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a faulty copy of the clean readings, run capture and quality gate on it, and count where each fault ends.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,10 +105,13 @@ class Lakehouse:
         self.versions[name] = version
         self._save()
 
-    def replace(self, name: str, rows: DataFrame, schema: T.StructType) -> None:
-        """Write a table's rows to a new folder and move its readers and catalog entry there once it is complete."""
+    def replace(self, name: str, rows: DataFrame, schema: T.StructType, check: Callable[[DataFrame], bool] | None = None) -> None:
+        """Write a table's rows to a new folder and move its readers and catalog entry there once it is complete and passes the check."""
         version = f"r{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{SPECS[name].layer}/{name}/{version}")
+        path = f"{self.root}/{SPECS[name].layer}/{name}/{version}"
+        rows.write.mode("errorifexists").parquet(path)
+        if check and not check(self.spark.read.schema(schema).parquet(path)):
+            raise ValueError(f"the rows of {name} changed while they were written again; the table stays as it was")
         self.move_rows(name, version)
         self.publish(name, schema)
 

@@ -178,9 +178,12 @@ class Refresh:
         counts = {f"has_{key}_passed": F.count_if(F.col(key).isNotNull()), f"has_{key}_failed": F.count_if(F.col(key).isNull())}
 
         def typed(lines: DataFrame) -> DataFrame:
-            return dimensions.typed(lines, key, types)
+            return dimensions.typed(known(lines), key, types)
 
-        beside = {landed.misfit_path(self.lake, name): lambda lines: dimensions.misfits(lines, key, types)}
+        def known(lines: DataFrame) -> DataFrame:
+            return landed.without_erased(self.lake, lines, drop=name == "drivers")
+
+        beside = {landed.misfit_path(self.lake, name): lambda lines: dimensions.misfits(known(lines), key, types)}
         return self._start(name, landed.line_stream(self.lake, name, types), continuous, transform=typed, counts=counts, beside=beside)
 
     def _start_clean(self, raw: DataFrame, continuous: bool) -> StreamingQuery:
@@ -310,6 +313,13 @@ class Refresh:
                 found = counts if found is None else found.unionByName(counts)
         return self.spark.createDataFrame([], "table_name string, batch_id long, name string, value long") if found is None else found
 
+    def rule_history(self) -> DataFrame:
+        """Pass, fail and late counts of each rule for every micro-batch that its table has had."""
+        rules = [(f"{rule}_{what}", rule, action, what) for named in RULES.values() for rule, action in named for what in ("passed", "failed", "late")]
+        named = self.rule_counts().join(F.broadcast(self.spark.createDataFrame(rules, "name string, rule_name string, action string, what string")), "name")
+        totals = [F.coalesce(F.sum(F.when(F.col("what") == what, F.col("value"))), F.lit(0)).alias(what) for what in ("passed", "failed", "late")]
+        return named.groupBy("table_name", "batch_id", "rule_name", "action").agg(*totals)
+
     def rule_report(self) -> DataFrame:
         """Pass and fail counts per named rule over all refreshes of the current tables."""
         totals = total_counts(self.rule_counts())

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from streamgate.session import files_of
+
 
 def batch_folder(table_path: str, batch_id: int) -> str:
     return f"{table_path}/batch-{batch_id:09d}"
@@ -20,7 +22,11 @@ def write_batches(
     counts_path: str | None = None,
     beside: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
 ):
-    """``foreachBatch`` writer: each micro-batch overwrites its own folder, so a retried batch lands once.
+    """``foreachBatch`` writer: each micro-batch gets a folder of its own, which appears once it is complete.
+
+    A batch that is retried after that is already there and is not written
+    again, so streams that read the table see each row once, and all rows of a
+    batch together.
 
     ``counts`` are aggregates over the rows of the micro-batch before
     ``transform``, taken in the same pass as the write.  They are stored under
@@ -30,15 +36,21 @@ def write_batches(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        files, target = files_of(batch.sparkSession, batch_folder(table_path, batch_id))
+        if files.exists(target):
+            return
+        unfinished = batch_folder(f"{table_path}/_unfinished", batch_id)
         seen = Observation() if counts else None
         rows = batch.observe(seen, *(count.alias(name) for name, count in counts.items())) if seen else batch
-        (transform(rows) if transform else rows).write.mode("overwrite").parquet(batch_folder(table_path, batch_id))
+        (transform(rows) if transform else rows).write.mode("overwrite").parquet(unfinished)
         if seen:
             found = [(batch_id, name, int(value or 0)) for name, value in seen.get.items()]
             stored = batch.sparkSession.createDataFrame(found, "batch_id long, name string, value long")
             stored.coalesce(1).write.mode("overwrite").parquet(batch_folder(counts_path, batch_id))
         for path, rows_for in (beside or {}).items():
             rows_for(batch).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+        if not files.rename(files_of(batch.sparkSession, unfinished)[1], target):
+            raise OSError(f"could not move {unfinished} to {target}")
 
     return write
 
