@@ -23,7 +23,7 @@ def wire_fields(payload_text: Column) -> Column:
 
     Text that is not one JSON object gives NULL in every field, also when an
     object comes first and something else follows; the decoder stops after the
-    first value, so the text is decoded as the one member of an outer object.
+    first value, so the text is decoded as the one member of a list.
 
     Decoding is the dominant cost of every job, so the struct is produced by
     a generator (a one-element ``explode``).  Filters on decoded fields then
@@ -32,13 +32,12 @@ def wire_fields(payload_text: Column) -> Column:
     projection), while the plan stays deterministic, so Spark can still reuse
     a shuffle of the decoded rows when a job reads them twice.
     """
-    outer = F.concat(F.lit('{"reading":'), payload_text, F.lit("}"))
-    schema = T.StructType([T.StructField("reading", WIRE_SCHEMA)])
-    parsed = F.from_json(outer, schema, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
-    return F.explode(F.array(parsed["reading"]))
+    values = F.from_json(F.concat(F.lit("["), payload_text, F.lit("]")), T.ArrayType(WIRE_SCHEMA), {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    # The lambda names the decoded list, so that it is decoded once.
+    return F.explode(F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))))
 
 
-def _sent_as(payload_text: Column, name: str, start: str) -> Column:
+def sent_as(payload_text: Column, name: str, start: str) -> Column:
     """Whether the value of a field begins with ``start``, a pattern, in the payload text."""
     return payload_text.rlike(f'"{name}"\\s*:\\s*{start}')
 
@@ -53,12 +52,12 @@ def typed_fields(wire: Column, payload_text: Column) -> list[Column]:
     like that are checked against the payload text.
     """
     device = wire["device_id"]
-    not_text = device.rlike(r"^(true$|false$|\{|\[)") & _sent_as(payload_text, "device_id", r"[tf\{\[]")
+    not_text = device.rlike(r"^(true$|false$|\{|\[)") & sent_as(payload_text, "device_id", r"[tf\{\[]")
 
     def measure(name: str) -> Column:
         value = wire[name]
         special = F.isnan(value) | (F.abs(value) == float("inf"))
-        return F.when(~(special & _sent_as(payload_text, name, '"')), value)
+        return F.when(~(special & sent_as(payload_text, name, '"')), value)
 
     return [
         F.when(~not_text, device).alias("device_id"),

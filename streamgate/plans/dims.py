@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgate.functions.timefmt import utc_instant
+from streamgate.functions.timefmt import utc_date, utc_instant
 from streamgate.operators import dimensions as dim
 from streamgate.plans import core, layers
 from streamgate.sources import inputs
@@ -89,6 +89,28 @@ def silent_vehicles(spark: SparkSession, data_dir: str, as_of: str = SILENCE_CUT
     return current.join(seen, "device_id", "left").where(F.col("_recent").isNull()).select("device_id", "depot", "last_seen")
 
 
+def vehicle_service_status(spark: SparkSession, data_dir: str, as_of: str = SILENCE_CUTOFF) -> DataFrame:
+    """Whether each listed vehicle reports, is silent, is retired, or still sends although it is retired.
+
+    Of a device's retirements the one that landed last counts.  A last day in
+    service on or after ``as_of`` is only planned.
+    """
+    cutoff = utc_instant(as_of)
+    lines = inputs.retirement_landing(spark, data_dir).select("device_id", "landed_at", "source_file", dim.date_from_text(F.col("retired_on")).alias("retired_on"))
+    last = F.max(F.struct("landed_at", "source_file", "retired_on"))["retired_on"].alias("retired_on")
+    retired = lines.dropna(subset=["device_id", "retired_on"]).groupBy("device_id").agg(last)
+    seen = core.clean_table(spark, data_dir).where(F.col("ts") < cutoff).groupBy("device_id").agg(F.max("ts").alias("last_seen"))
+    fleet = vehicle_current(spark, data_dir).select("device_id", "depot").join(retired, "device_id", "left").join(seen, "device_id", "left")
+    out_of_service = F.col("retired_on") < utc_date(cutoff)
+    status = (
+        F.when(out_of_service & (utc_date(F.col("last_seen")) > F.col("retired_on")), "still_sending")
+        .when(out_of_service, "retired")
+        .when(F.col("last_seen").isNull() | (F.col("last_seen") < cutoff - F.expr("INTERVAL 24 HOURS")), "silent")
+        .otherwise("reporting")
+    )
+    return fleet.select("device_id", "depot", "retired_on", "last_seen", status.alias("status"))
+
+
 def device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest clean reading of every device, far-future readings included.
 
@@ -298,6 +320,22 @@ FROM cur c LEFT JOIN seen s ON c.device_id = s.device_id
 WHERE coalesce(s.recent, 0) = 0
 """
 
+VEHICLE_SERVICE_STATUS_SQL = _CLEAN_WITH + f"""
+, cur AS ({VEHICLE_CURRENT_SQL}),
+retired AS (
+    SELECT device_id, TRY_CAST(retired_on AS DATE) AS retired_on,
+           row_number() OVER (PARTITION BY device_id ORDER BY landed_at DESC, source_file DESC, TRY_CAST(retired_on AS DATE) DESC) AS rn
+    FROM retirement_landing
+    WHERE device_id IS NOT NULL AND regexp_matches(retired_on, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') AND TRY_CAST(retired_on AS DATE) IS NOT NULL
+),
+seen AS (SELECT device_id, max(ts) AT TIME ZONE 'UTC' AS last_seen FROM clean WHERE ts < TIMESTAMPTZ '2025-03-10 00:00:00+00' GROUP BY device_id)
+SELECT c.device_id, c.depot, r.retired_on, s.last_seen,
+       CASE WHEN r.retired_on < DATE '2025-03-10' AND CAST(s.last_seen AS DATE) > r.retired_on THEN 'still_sending'
+            WHEN r.retired_on < DATE '2025-03-10' THEN 'retired'
+            WHEN s.last_seen IS NULL OR s.last_seen < TIMESTAMP '2025-03-09 00:00:00' THEN 'silent' ELSE 'reporting' END AS status
+FROM cur c LEFT JOIN (SELECT * FROM retired WHERE rn = 1) r ON r.device_id = c.device_id LEFT JOIN seen s ON s.device_id = c.device_id
+"""
+
 ALERTS_AS_OF_SQL = _CLEAN_WITH + f"""
 , versions AS ({VEHICLE_HISTORY_SQL}),
 hot AS (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgate.functions.payload import MEASURES
+from streamgate.functions.payload import MEASURES, sent_as
 from streamgate.functions.timefmt import utc_date
 from streamgate.operators import quality
 from streamgate.operators.eventtime import first_by
@@ -73,7 +73,7 @@ def recovered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     number = lambda name: F.when(F.col("_text")[name].rlike(PLAIN_NUMBER), F.col("_text")[name].try_cast("double"))
     repaired = texts.select(
         "device_id",
-        F.coalesce("ts", _repaired_time(F.col("_text.ts"))).alias("ts"),
+        F.coalesce("ts", F.when(sent_as(F.col("value").cast("string"), "ts", '"'), _repaired_time(F.col("_text.ts")))).alias("ts"),
         *[F.coalesce(name, number(name)).alias(name) for name in MEASURES],
         *ENVELOPE,
     )

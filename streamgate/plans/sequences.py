@@ -7,11 +7,12 @@ large share of all readings is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamgate.functions.numeric import haversine_km, on_globe
 from streamgate.functions.timefmt import seconds_between, utc_date
+from streamgate.operators import dimensions
 from streamgate.operators.sequences import run_start, sessionize, time_bucket, with_previous
 from streamgate.operators.smoothing import ewma
 from streamgate.plans import core, dims, layers, reports
@@ -73,6 +74,33 @@ def depot_daily_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def driver_hours_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that each driver's trips cover per UTC day, and hours booked on two vehicles at once.
+
+    A trip belongs to the driver whom the vehicle's version in force at its
+    start names.  Trips are split at midnight.  Their starts and ends, in order,
+    tell how many vehicles are on the road at any time, so overlaps count once.
+    """
+    versions = dims.vehicle_history(spark, data_dir).select("device_id", "driver_id", "valid_from", "valid_to")
+    trips = dimensions.as_of(device_trips(spark, data_dir), versions, "device_id", "trip_start").where(F.col("driver_id").isNotNull())
+    days = F.explode(F.sequence(utc_date(F.col("trip_start")), utc_date(F.col("trip_end")))).alias("date")
+    split = trips.select("driver_id", "device_id", "trip_start", "trip_end", days)
+    midnight, day = F.unix_micros(F.col("date").cast("timestamp")), 86_400_000_000
+    start, end = F.greatest(F.unix_micros("trip_start"), midnight), F.least(F.unix_micros("trip_end"), midnight + day)
+    parts = split.select("driver_id", "date", "device_id", start.alias("start"), end.alias("end")).where("end > start")
+
+    changes = parts.select("driver_id", "date", "device_id", F.explode(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("vehicles")), F.struct(F.col("end").alias("at"), F.lit(-1).alias("vehicles")))).alias("change"))
+    moments = changes.groupBy("driver_id", "date", "change.at").agg(F.sum("change.vehicles").alias("vehicles"))
+    by_time = Window.partitionBy("driver_id", "date").orderBy("at")
+    spans = moments.select("driver_id", "date", F.sum("vehicles").over(by_time).alias("on_road"), (F.lead("at").over(by_time) - F.col("at")).alias("micros"))
+
+    def hours(vehicles: int) -> Column:
+        return F.sum(F.when(F.col("on_road") >= vehicles, F.col("micros")).otherwise(0)) / F.lit(3_600_000_000.0)
+
+    covered = spans.groupBy("driver_id", "date").agg(hours(1).alias("driving_hours"), hours(2).alias("overlap_hours"))
+    return covered.join(parts.groupBy("driver_id", "date").agg(F.count_distinct("device_id").alias("vehicles")), ["driver_id", "date"])
+
+
 def _breaching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings of listed vehicles flagged ``breach`` against the current limit."""
     clean = core.clean_table(spark, data_dir).select("device_id", "ts", "engine_temp")
@@ -212,6 +240,30 @@ SELECT CAST(t.trip_start AT TIME ZONE 'UTC' AS DATE) AS date, v.depot, count(DIS
 FROM per_trip t JOIN current_vehicles v ON t.device_id = v.device_id GROUP BY 1, 2
 """
 
+DRIVER_HOURS_DAILY_SQL = _WITH + _TRIPS_CTE + f"""
+, versions AS ({dims.VEHICLE_HISTORY_SQL}),
+per_trip AS (SELECT device_id, trip_start AT TIME ZONE 'UTC' AS s, max(ts) AT TIME ZONE 'UTC' AS e FROM trips GROUP BY device_id, trip_start),
+driven AS (
+    SELECT v.driver_id, t.* FROM per_trip t JOIN versions v
+    ON v.device_id = t.device_id AND v.valid_from <= t.s AND (v.valid_to IS NULL OR t.s < v.valid_to) WHERE v.driver_id IS NOT NULL
+),
+parts AS (
+    SELECT driver_id, device_id, CAST(d AS DATE) AS date, greatest(s, d) AS s, least(e, d + INTERVAL 1 DAY) AS e
+    FROM (SELECT *, unnest(generate_series(date_trunc('day', s), date_trunc('day', e), INTERVAL 1 DAY)) AS d FROM driven)
+    WHERE least(e, d + INTERVAL 1 DAY) > greatest(s, d)
+),
+edges AS (SELECT driver_id, date, s AS t FROM parts UNION SELECT driver_id, date, e FROM parts),
+spans AS (SELECT *, lead(t) OVER (PARTITION BY driver_id, date ORDER BY t) AS n FROM edges),
+open AS (
+    SELECT p.driver_id, p.date, x.t, x.n, count(DISTINCT device_id) AS vehicles FROM spans x JOIN parts p
+    ON p.driver_id = x.driver_id AND p.date = x.date AND p.s <= x.t AND p.e >= x.n WHERE x.n IS NOT NULL GROUP BY ALL
+)
+SELECT o.driver_id, o.date, sum(epoch_us(n) - epoch_us(t)) / 3.6e9 AS driving_hours,
+       coalesce(sum(epoch_us(n) - epoch_us(t)) FILTER (WHERE vehicles > 1), 0) / 3.6e9 AS overlap_hours,
+       (SELECT count(DISTINCT device_id) FROM parts p WHERE p.driver_id = o.driver_id AND p.date = o.date) AS vehicles
+FROM open o GROUP BY o.driver_id, o.date
+"""
+
 _BREACH_CTE = """
 , breaching AS (
     SELECT device_id, ts, engine_temp, max_safe_temp, coalesce(engine_temp > max_safe_temp, false) AS breach,

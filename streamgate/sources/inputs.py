@@ -1,7 +1,7 @@
-"""Readers for the three inputs: broker records and the two dimension landings.
+"""Readers for the inputs: broker records and the landings of vehicles, drivers and retirements.
 
-``data_dir`` is a folder holding ``telemetry_messages``, ``vehicle_landing``
-and ``driver_landing`` as Parquet.  Readers only declare the scan; column
+``data_dir`` is a folder holding ``telemetry_messages``, ``vehicle_landing``,
+``driver_landing`` and ``retirement_landing`` as Parquet.  Readers only declare the scan; column
 pruning and filter pushdown happen when a job selects from them.
 """
 
@@ -14,6 +14,7 @@ from streamgate.session import use_utc
 MESSAGES = "telemetry_messages"
 VEHICLE_LANDING = "vehicle_landing"
 DRIVER_LANDING = "driver_landing"
+RETIREMENT_LANDING = "retirement_landing"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -36,3 +37,7 @@ def vehicle_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, DRIVER_LANDING)
+
+
+def retirement_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, RETIREMENT_LANDING)

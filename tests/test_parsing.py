@@ -130,12 +130,15 @@ def test_mistyped_fields_and_trailing_text(spark):
             '{"device_id": "a", ' + rest + "} junk",
             '{"device_id": "a", ' + rest + '}{"device_id": "b"}',
             '[{"device_id": "a", ' + rest + "}]",
+            '{"device_id": "a", ' + rest + '},"x":1',
+            '{"device_id": "a", ' + rest + '},{"device_id": "b"}',
+            "",
         ],
     )
-    assert [r["device_id"] for r in rows] == [None, None, "true", "a", "a", None, None, None]
+    assert [r["device_id"] for r in rows] == [None, None, "true", "a", "a", *[None] * 6]
     assert [r["speed"] for r in rows[:4]] == [5.0, 5.0, 5.0, None]
     assert str(rows[4]["speed"]) == "nan"
-    assert [r["speed"] for r in rows[5:]] == [None] * 3
+    assert [r["speed"] for r in rows[5:]] == [None] * 6
 
 
 def test_lost_readings_come_back_repaired(spark, tmp_path):
@@ -145,6 +148,7 @@ def test_lost_readings_come_back_repaired(spark, tmp_path):
     payloads = [
         '{"device_id": "quoted", "ts": "2024-01-01T10:00:00Z", "speed": "12.5", ' + plain,
         '{"device_id": "unix", "ts": "1704103200", "speed": 1, ' + plain,
+        '{"device_id": "number", "ts": 1704103200, "speed": 1, ' + plain,
         '{"device_id": "days", "ts": "31/01/2024 10:00", "speed": 1, ' + plain,
         '{"device_id": "no day", "ts": "31/02/2024 10:00", "speed": 1, ' + plain,
         reading("behind", "2024-01-01T10:00:00Z", speed=-1.0),
