@@ -8,27 +8,30 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 
 
-def rounded_mean(value: Column, decimals: int = 1, input_scale: int = 6) -> Column:
-    """Exact arithmetic mean rounded half away from zero, as an aggregate expression.
+def scaled(value: Column, input_scale: int = 6) -> Column:
+    """A value as a whole number of its last decimal; NULL for NULL, NaN and infinite values."""
+    return F.round(value * F.lit(float(10**input_scale))).try_cast("long")
 
-    Values are scaled to integers with ``input_scale`` decimals (readings carry
-    at most six), summed exactly as longs and divided in integer arithmetic, so
-    the result does not depend on summation order and ties round the same way
-    on every engine.  NULL, NaN and infinite values are skipped; the result is NULL when there is no value.
-    """
+
+def rounded_quotient(total: Column, n: Column, decimals: int = 1, input_scale: int = 6) -> Column:
+    """The mean of ``n`` values from the sum of their ``scaled`` forms, rounded half away from zero; NULL without values."""
     unit = 10 ** (input_scale - decimals)
-    scaled = F.round(value * F.lit(float(10**input_scale))).try_cast("long")
-    total = F.sum(scaled)
-    n = F.count(scaled)
     numerator = F.lit(2) * F.abs(total) + n * F.lit(unit)
     denominator = F.lit(2 * unit) * n
     quotient = F.round((numerator - F.pmod(numerator, denominator)) / denominator)
     return F.when(n > 0, F.signum(total) * quotient / F.lit(float(10**decimals)))
 
 
-def round_half_up(value: Column, decimals: int = 1) -> Column:
-    """Round a double half away from zero (``round``, not banker's ``bround``)."""
-    return F.round(value, decimals)
+def rounded_mean(value: Column, decimals: int = 1, input_scale: int = 6) -> Column:
+    """Exact arithmetic mean rounded half away from zero, as an aggregate expression.
+
+    Values are scaled to integers with ``input_scale`` decimals (readings carry
+    at most six), summed exactly as longs and divided in integer arithmetic, so
+    the result does not depend on summation order and ties round the same way
+    on every engine.  NULL, NaN and infinite values are skipped; the result is NULL when there is no value.
+    """
+    whole = scaled(value, input_scale)
+    return rounded_quotient(F.sum(whole), F.count(whole), decimals, input_scale)
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamgate.functions.numeric import rounded_quotient, scaled
 from streamgate.functions.payload import READING_FIELDS
 from streamgate.functions.timefmt import utc_date, utc_hour
 from streamgate.operators import quality
+from streamgate.operators.enrich import enrich
 from streamgate.operators.eventtime import behind_watermark, first_by, window_start
 from streamgate.operators.messages import ENVELOPE, parse_records
 from streamgate.plans import layers
 from streamgate.sources import inputs
 
 HEALTH_DELAY_SECONDS = 15 * 60
+SUMMARY_MEASURES = ("speed", "engine_temp", "fuel_pct")
 WINDOW_MICROS = 10 * 60 * 1_000_000
 
 
@@ -90,6 +93,21 @@ def rule_metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.unionByName(vehicles).unionByName(drivers).where("passed + failed + late > 0")
 
 
+def summary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the daily depot figures, published once a day with the readings that have arrived by then.
+
+    Each day's new readings are summed up once; running totals of these sums
+    give the figures as they stood, so no reading is read again for a later version.
+    """
+    clean = layers.clean_with_record_time(inputs.messages(spark, data_dir)).withColumn("published_on", utc_date(F.col("timestamp")))
+    listed = enrich(clean.select("device_id", "ts", "published_on", *SUMMARY_MEASURES), layers.vehicles(inputs.vehicle_landing(spark, data_dir)), "device_id", ("depot",))
+    sums = [total for c in SUMMARY_MEASURES for total in (F.sum(scaled(F.col(c))).alias(f"sum_{c}"), F.count(scaled(F.col(c))).alias(f"n_{c}"))]
+    arrived = listed.groupBy(utc_date(F.col("ts")).alias("date"), "depot", "published_on").agg(F.count("*").alias("new"), *sums)
+    published = Window.partitionBy("date", "depot").orderBy("published_on")
+    means = [rounded_quotient(F.sum(f"sum_{c}").over(published), F.sum(f"n_{c}").over(published)).alias(f"avg_{c}") for c in SUMMARY_MEASURES]
+    return arrived.select("date", "depot", F.row_number().over(published).alias("revision"), "published_on", F.sum("new").over(published).alias("readings"), *means)
+
+
 # Reference SQL (DuckDB, input tables registered as views under their names).
 
 LATE_WINDOW_ROWS_SQL = "WITH " + layers.PARSED_READINGS_CTE + """
@@ -105,3 +123,15 @@ SELECT d.device_id, d.ts AT TIME ZONE 'UTC' AS ts,
 FROM delivered d JOIN marks m USING (delivered_hour)
 WHERE epoch_us(d.ts) <= m.w_us
 """
+
+SUMMARY_REVISIONS_SQL = "WITH " + layers.PARSED_READINGS_CTE + f"""
+, listed AS (
+    SELECT CAST(c.ts AT TIME ZONE 'UTC' AS DATE) AS date, CAST(c."timestamp" AT TIME ZONE 'UTC' AS DATE) AS arrived, v.depot, c.speed, c.engine_temp, c.fuel_pct
+    FROM clean c JOIN vehicles v ON c.device_id = v.device_id
+), versions AS (SELECT DISTINCT date, depot, arrived AS published_on FROM listed)
+SELECT p.date, p.depot, CAST(row_number() OVER (PARTITION BY p.date, p.depot ORDER BY p.published_on) AS INTEGER) AS revision, p.published_on,
+       count(*) AS readings, {layers.rounded_mean_sql("speed")} AS avg_speed, {layers.rounded_mean_sql("engine_temp")} AS avg_engine_temp,
+       {layers.rounded_mean_sql("fuel_pct")} AS avg_fuel_pct
+FROM versions p JOIN listed r ON r.date = p.date AND r.depot IS NOT DISTINCT FROM p.depot AND r.arrived <= p.published_on
+GROUP BY p.date, p.depot, p.published_on
+"""

@@ -21,6 +21,7 @@ from streamgate.plans import dims, layers, replay
 from streamgate.session import files_of, new_run_dir, stored, use_utc
 from streamgate.sources import inputs, landing
 from streamgate.streaming import maintenance
+from streamgate.streaming.keyed import KeyedTable
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
 from streamgate.streaming.refresh import Refresh
 from streamgate.streaming.sinks import batch_folder
@@ -144,6 +145,16 @@ def rebuild(refresh: Refresh) -> None:
         run()
 
 
+def drivers_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per driver, kept by merging the landed files one by one into a keyed table."""
+    use_utc(spark)
+    lines = dims.driver_lines(spark, data_dir)
+    table = KeyedTable(spark, new_run_dir(spark, "drivers"), "driver_id", ("landed_at", "source_file", *dimensions.DRIVER_ATTRS))
+    for file in lines.select("landed_at", "source_file").distinct().orderBy("landed_at", "source_file").collect():
+        table.merge(lines.where((F.col("landed_at") == F.lit(file["landed_at"])) & (F.col("source_file") == file["source_file"])))
+    return table.read(lines.schema).select(*dimensions.DRIVER_COLUMNS, F.col("landed_at").alias("updated_at"))
+
+
 def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the small files that a full refresh leaves, and report each table's rows and small files afterwards."""
     refresh = refresh_once(spark, data_dir, new_lake(spark, "compaction"))

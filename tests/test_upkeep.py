@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from helpers import reading, records
 from streamgate.operators import dimensions
 from streamgate.plans import dims, lateness
-from streamgate.session import files_of
+from streamgate.session import files_of, new_run_dir
 from streamgate.sources import inputs
 from streamgate.streaming import jobs, maintenance
+from streamgate.streaming.keyed import KeyedTable
 from streamgate.streaming.lakehouse import TABLES, Lakehouse
 from streamgate.streaming.refresh import Refresh, RefreshOptions
 from streamgate.streaming.topic import read_landed_records
@@ -68,6 +69,18 @@ def test_rule_counts_are_kept_for_each_refresh(spark):
     assert [(r["rule_name"], r["passed"], r["failed"], r["late"]) for r in batch] == [("has_device_id", 1, 1, 0), ("has_driver_id", 1, 1, 0), *streamed]
 
 
+def test_merges_in_any_order_give_the_newest_row_of_each_key(spark):
+    rows = [(f"k{i % 40}", i * 7 % 100, i) for i in range(100)] + [("k1", None, -1), ("only", None, -2)]
+    df = spark.createDataFrame(rows, "key string, at int, value int")
+    path = new_run_dir(spark, "keyed")
+    for part in (2, 0, 1, 0, 2):
+        KeyedTable(spark, path, "key", ["at"], buckets=5).merge(df.where(F.col("value") % 3 == part).union(df.where("value < 0")))
+    newest = {}
+    for key, at, value in sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0)):
+        newest[key] = (key, at, value)
+    assert sorted(map(tuple, KeyedTable(spark, path, "key", ["at"]).read(df.schema).collect())) == sorted(newest.values())
+
+
 def test_misfits_keep_their_text(spark):
     lines = spark.createDataFrame([("a", "0x1", " 7 ", "f"), ("a", " ", None, "f"), (None, "z", "z", "f"), ("b", "2020", "99999999999", "f")], "id string, year string, top string, source_file string")
     found = dimensions.misfits(lines, "id", {"id": "string", "year": "int", "top": "int"}, ["source_file"]).collect()
