@@ -1,5 +1,6 @@
 """Text operators against brute-force versions on small rows, odd ones included.  All texts and numbers are invented."""
 
+import collections
 import hashlib
 import os
 import random
@@ -90,19 +91,68 @@ def test_quality_model_rejects_signs_and_repeats(spark):
     assert quality_model.drop_rejected(df, spark.range(0)).count() == df.count()
 
 
-def test_word_probabilities_sum_to_one_after_each_history(spark):
-    texts = docs(spark, [" ".join(random.Random(s).choices(words(300, 3), k=200)) for s in range(9)]).select("text")
-    model = quality_model.fit_word_model(texts)
-    known, (bits, _) = model.most_frequent(1)
-    assert np.allclose((2.0 ** -bits.astype(float)).sum(0) + 2.0 ** -np.array(model.unknown_bits()), 1, atol=0.01)
+def test_perplexity_equals_a_plain_kneser_ney_model(spark):
+    texts = [" ".join(random.Random(s).choices(words(40, 3), weights=range(1, 41), k=60)) for s in range(30)]
+    tokens = [["<s>", *t.split(), "</s>"] for t in texts]
+    pairs = collections.Counter(pair for t in tokens for pair in zip(t, t[1:]))
+    kinds = collections.Counter(word for _, word in pairs)
+
+    def discounts(counts):
+        n = [max(1, list(counts.values()).count(k)) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2])
+        return [min(max(k - (k + 1) * y * n[k + 1] / n[k], k / 10), k * 0.9) for k in (1, 2, 3)]
+
+    upper, lower = [1.0, *discounts(pairs)[1:]], discounts(kinds)
+    unseen = sum(lower[min(k, 3) - 1] for k in kinds.values()) / len(pairs) / (len(kinds) + 1)
+
+    def probability(before, word):
+        below = (kinds[word] - lower[min(kinds[word], 3) - 1] if kinds[word] else 0) / len(pairs) + unseen
+        after = {w: n for (b, w), n in pairs.items() if b == before}
+        if not after:
+            return below
+        here = after.get(word, 0)
+        kept = here - upper[min(here, 3) - 1] if here else 0
+        return (kept + sum(upper[min(n, 3) - 1] for n in after.values()) * below) / sum(after.values())
+
+    assert sum(probability("<s>", w) for w in [*kinds, "never"]) == pytest.approx(1)
+    new = texts[:3] + [" ".join(words(40, 3)), "never seen before", words(40, 3)[0]]
+    rows = docs(spark, new).select(F.col("doc_id").alias("key"), "lang", F.lit(False).alias("own"), "text")
+    model = quality_model.fit_word_model(docs(spark, texts).select("text", F.lit(False).alias("toxic")))
+    found = {r["key"]: r["perplexity"] for r in quality_model.score_texts(rows, model, 20).collect()}
+    for i, text in enumerate(new):
+        t = ["<s>", *text.split(), "</s>"]
+        bits = [-np.log2(probability(*pair)) for pair in zip(t, t[1:])]
+        assert found[i] == pytest.approx(2 ** np.mean(bits), rel=1e-4)
 
 
 def test_rare_words_cost_the_same_joined_or_sent(spark):
     df = docs(spark, [" ".join(words(200, s % 7)) for s in range(20)] + odd_texts())
     rows = df.select(F.col("doc_id").alias("key"), "lang", (F.col("doc_id") % 2 == 0).alias("own"), "text")
-    model = quality_model.fit_word_model(rows.where("own").select("text"))
-    sent, joined = ({r["key"]: r["perplexity"] for r in quality_model.score_texts(rows, model, most).collect()} for most in (1 << 19, 5))
-    assert sent.keys() == joined.keys() and all(abs(np.log2(sent[k] / joined[k])) < 0.02 for k in sent)
+    rows = rows.unionAll(rows.where("key < 3"))
+    model = quality_model.fit_word_model(rows.select("text", (~F.col("own")).alias("toxic")))
+    sent, joined = ({r["key"]: (r["perplexity"], r["toxic"]) for r in quality_model.score_texts(rows, model, most).collect()} for most in (1 << 19, 5))
+    assert sent.keys() == joined.keys() and all(sent[k] == pytest.approx(joined[k], rel=1e-4) for k in sent)
+
+
+def test_quality_model_rejects_shuffled_words_and_toxic_texts(spark):
+    common = words(400, 5)
+
+    def prose(seed):
+        """Words that mostly follow in a fixed order, as in a language with few choices."""
+        rng, at, text = random.Random(seed), seed, []
+        for _ in range(120):
+            at = (at * 7 + rng.choice([1, 1, 1, 2, 3])) % len(common)
+            text.append(common[at])
+        return text
+
+    good = [" ".join(prose(s)) for s in range(300)]
+    shuffled = [" ".join(random.Random(s).sample(prose(s), 120)) for s in range(300, 320)]
+    # The insults are made up for the test.
+    toxic = [" ".join(w if i % 20 else f"insult{(i + s) % 3}" for i, w in enumerate(prose(s))) for s in range(320, 380)]
+    new = [" ".join(prose(s)) for s in range(380, 400)]
+    df = docs(spark, good + shuffled + toxic + new)
+    kept = {r["doc_id"] for r in quality_model.drop_rejected(df, spark.range(300), spark.range(320, 360)).collect()}
+    assert kept == {*range(300), *range(380, 400)}
 
 
 def test_widespread_lines_go_and_copies_stay(spark):
