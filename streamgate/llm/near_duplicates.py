@@ -6,15 +6,17 @@ more n-grams than the sum of the smaller count in each group.  Trees of such
 points, whose nodes keep the largest count of each group below them, find the
 pairs that could be similar enough, and those are verified on the full sets.
 
-Which documents meet in one tree follows from an order of all n-grams: two sets
-with the required similarity share at least one of the first few of each.  The
-order starts with the longest n-grams, which hold rare words, so documents that
-are not similar seldom meet.
+Which documents meet in one tree follows from the number of n-grams in which two
+similar sets can differ.  Every set is dealt by hash into more blocks than that,
+so two similar sets have at least one block whose n-grams are all the same.
+Passages that many documents share make no whole block equal as long as the
+rest differs, so documents that are not similar hardly ever meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from streamgate.session import stored
 #: Groups that n-grams are counted in, and how many of them count as one in the first, cheaper comparison.
 GROUPS, FOLD = 512, 4
 _MOST = 255
-_SETS = "doc_id long, node long, n long, counts binary, first array<long>"
+_SETS = "doc_id long, node long, n long, counts binary, blocks array<long>"
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -39,10 +41,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
-    """The sorted 64-bit codes of a text's distinct runs of ``width`` words.
+    """The sorted 64-bit hashes of a text's distinct runs of ``width`` words.
 
-    The high byte of a code falls with the length of the run, the rest is a
-    hash, so longer runs come first.  Words are what lies between ASCII white space, with A-Z in lower case.  A
+    Words are what lies between ASCII white space, with A-Z in lower case.  A
     text with fewer words is one run; one without words has none.
     """
     from pandas.util import hash_array
@@ -52,13 +53,10 @@ def shingles(text: str | None, width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     hashes = hash_array(np.array(words, dtype=object), categorize=False)
     width = min(width, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    runs, letters = np.full(len(words) - width + 1, width, np.uint64), 0
+    runs = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        here = slice(i, len(words) - width + 1 + i)
-        runs = _mixed(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[here])
-        letters = letters + lengths[here]
-    return np.unique((255 - np.minimum(letters, 255)).astype(np.uint64) << np.uint64(56) | runs >> np.uint64(8))
+        runs = _mixed(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(words) - width + 1 + i])
+    return np.unique(runs)
 
 
 def _node(grams: np.ndarray) -> int:
@@ -66,9 +64,41 @@ def _node(grams: np.ndarray) -> int:
     return int(_mixed(np.array([_mixed(grams ^ np.uint64(0x5851F42D4C957F2D)).sum() + np.uint64(len(grams))], np.uint64)).view(np.int64)[0])
 
 
-def _first_few(n: int, percent: int) -> int:
-    """How many n-grams of a set of n, in any fixed order, must include one of every similar enough set."""
-    return n - -(-n * percent // 100) + 1
+@cache
+def _size_classes(percent: int, largest: int) -> np.ndarray:
+    """Where classes of set sizes begin; similar enough sets are of one class or of two neighbouring ones."""
+    starts = [1]
+    while starts[-1] <= largest:
+        starts.append(int(starts[-1] * max(100 / percent, 1.1)) + 1)
+    return np.array(starts)
+
+
+def equal_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Codes of a sorted n-gram set, of which every other set that is similar enough shares at least one.
+
+    A set of a class and one at least as large differ in at most ``most``
+    n-grams if they are similar enough, so more blocks than that leave one
+    equal in both.  A few blocks more make up for those without n-grams, which
+    tell nothing; only a set with too many of these has codes for them too.
+    Each set is dealt out as its class asks for and as the one below does.
+    """
+    n, found = len(grams), []
+    starts = _size_classes(percent, 1 << max(n, 1).bit_length())
+    own = int(np.searchsorted(starts, n, "right")) - 1
+    high = grams >> np.uint64(32)
+    for size_class in range(max(own - 1, 0), own + 1) if n else ():
+        most = int(starts[size_class + 1] - 1) * (100 - percent) // percent
+        if not most:
+            continue  # only equal sets are similar
+        spare = 1 + most // 8
+        count = most + 1 + spare
+        blocks = (high * np.uint64(count)) >> np.uint64(32)
+        first = np.concatenate([[0], np.flatnonzero(blocks[1:] != blocks[:-1]) + 1])
+        name = np.uint64(size_class << 32)
+        found.append(_mixed(np.add.reduceat(grams, first) + _mixed(blocks[first] + name)))
+        if count - len(first) > spare:
+            found.append(_mixed(_mixed(np.setdiff1d(np.arange(count, dtype=np.uint64), blocks[first]) + name)))
+    return np.concatenate([*found, np.empty(0, np.uint64)])
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -90,10 +120,10 @@ def _describe(width: int, percent: int, what: str):
                     continue
                 counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
                 counts = [np.minimum(c, _MOST).astype(np.uint8).tobytes() for c in counts]
-                first = [s[: _first_few(len(s), percent)] if len(s) else s for s in sets]
+                blocks = [equal_blocks(s, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(first)],
-                    names=["doc_id", "node", "n", "counts", "first"],
+                    [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(blocks)],
+                    names=["doc_id", "node", "n", "counts", "blocks"],
                 )
 
     return describe
@@ -180,6 +210,18 @@ def _links(percent: int):
     return links
 
 
+def _small_or_merged(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Broadcast written rows if their number allows it; more are merged with the other side."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows.hint("merge")
+
+
+def _meetings(sets: DataFrame, broadcast_rows: int) -> DataFrame:
+    """``tree, node`` of all nodes with a block that another node has too; a tree has the name of its smallest node."""
+    keys = sets.select("node", F.explode("blocks").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("node").alias("tree"), F.max("node").alias("last")).where("tree != last").select("key", "tree")
+    return keys.join(_small_or_merged(stored(shared, "shared-blocks"), broadcast_rows), "key").select("tree", "node").distinct()
+
+
 def similar_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90,
     tree_grams: int = 3_000_000, tree_points: int = 2_000, broadcast_rows: int = 1_000_000,
@@ -195,17 +237,15 @@ def similar_groups(
     has one.  Other columns are ignored.
 
     Documents with equal sets are one node from the start.  A node meets others
-    in the tree of the smallest node with which it shares one of its first
+    in the tree of the smallest node with which it shares a block of
     n-grams.  Trees with more than ``tree_points`` points or ``tree_grams`` n-grams are cut
     into pages, and every pair of pages is searched on its own.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = stored(rows.mapInArrow(_describe(width, percent, "sets"), _SETS), "sets")
-    points = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "counts", "first")))
+    points = sets.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("first_id"), *(F.first(c).alias(c) for c in ("n", "counts")))
     points = stored(points, "points")
-    keys = points.select("node", F.explode("first").alias("key"))
-    leaders = keys.groupBy("key").agg(F.min("node").alias("tree"), F.max("node").alias("last")).where("tree != last").select("key", "tree")
-    trees = stored(keys.join(leaders, "key").select("tree", "node").distinct(), "trees")
+    trees = stored(_meetings(sets, broadcast_rows), "trees")
 
     members = trees.join(points.select("node", "n", "counts"), "node")
     sizes = trees.join(points.select("node", "n"), "node").groupBy("tree").agg(F.sum("n").alias("n"), F.count("*").alias("points"))

@@ -72,6 +72,22 @@ def test_similar_groups_equal_brute_force(spark, width, percent, points):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), root[i]) for i in range(len(texts))}
 
 
+def test_a_shared_passage_does_not_make_texts_meet(spark, monkeypatch):
+    written, stored = {}, near_duplicates.stored
+
+    def counted(df, name):
+        rows = stored(df, name)
+        written[name] = rows.count()
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    passage = [f"{word}-within-the-passage" for word in words(60, 99)]
+    texts = [" ".join(passage + words(150, seed)) for seed in range(30)]
+    got = near_duplicates.similar_groups(docs(spark, texts)).collect()
+    assert {r["doc_id"] for r in got} == {r["component_id"] for r in got} == set(range(30))
+    assert written["trees"] == 0
+
+
 def test_languages(spark):
     known = {"en": "the cat and the dog are with them in this house", "de": "der hund und die katze sind nicht in dem haus"}
     train = spark.createDataFrame([(i, t, l) for i, (l, t) in enumerate(known.items())], "doc_id long, text string, lang string")
