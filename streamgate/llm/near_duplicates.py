@@ -73,8 +73,8 @@ def _size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(starts)
 
 
-def equal_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Codes of a sorted n-gram set, of which every other set that is similar enough shares at least one.
+def equal_blocks(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """For each sorted n-gram set the codes of its blocks, of which every other set that is similar enough shares at least one.
 
     A set of a class and one at least as large differ in at most ``most``
     n-grams if they are similar enough, so more blocks than that leave one
@@ -82,23 +82,31 @@ def equal_blocks(grams: np.ndarray, percent: int) -> np.ndarray:
     tell nothing; only a set with too many of these has codes for them too.
     Each set is dealt out as its class asks for and as the one below does.
     """
-    n, found = len(grams), []
-    starts = _size_classes(percent, 1 << max(n, 1).bit_length())
-    own = int(np.searchsorted(starts, n, "right")) - 1
-    high = grams >> np.uint64(32)
-    for size_class in range(max(own - 1, 0), own + 1) if n else ():
-        most = int(starts[size_class + 1] - 1) * (100 - percent) // percent
-        if not most:
-            continue  # only equal sets are similar
+    sizes = np.array([len(s) for s in sets], np.int64)
+    starts = _size_classes(percent, 1 << int(sizes.max(initial=1)).bit_length())
+    own = np.searchsorted(starts, sizes, "right") - 1
+    grams, owner = np.concatenate([*sets, np.empty(0, np.uint64)]), np.repeat(np.arange(len(sets)), sizes)
+    codes, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for size_class in (own, own - 1):
+        most = np.where(size_class < 0, 0, (starts[size_class + 1] - 1) * (100 - percent) // percent)
         spare = 1 + most // 8
-        count = most + 1 + spare
-        blocks = (high * np.uint64(count)) >> np.uint64(32)
-        first = np.concatenate([[0], np.flatnonzero(blocks[1:] != blocks[:-1]) + 1])
-        name = np.uint64(size_class << 32)
-        found.append(_mixed(np.add.reduceat(grams, first) + _mixed(blocks[first] + name)))
-        if count - len(first) > spare:
-            found.append(_mixed(_mixed(np.setdiff1d(np.arange(count, dtype=np.uint64), blocks[first]) + name)))
-    return np.concatenate([*found, np.empty(0, np.uint64)])
+        count, name = (most + 1 + spare).astype(np.uint64), size_class.astype(np.uint64) << np.uint64(32)
+        used = (most > 0)[owner]  # of the others, only equal sets are similar
+        values, of = grams[used], owner[used]
+        if not len(values):
+            continue
+        blocks = ((values >> np.uint64(32)) * count[of]) >> np.uint64(32)
+        first = np.concatenate([[0], np.flatnonzero((blocks[1:] != blocks[:-1]) | (of[1:] != of[:-1])) + 1])
+        codes.append(_mixed(np.add.reduceat(values, first) + _mixed(blocks[first] + name[of[first]])))
+        owners.append(of[first])
+        filled = np.bincount(of[first], minlength=len(sets))
+        for one in np.flatnonzero((filled > 0) & (count.astype(np.int64) - filled > spare)):
+            empty = np.setdiff1d(np.arange(count[one], dtype=np.uint64), blocks[first[of[first] == one]])
+            codes.append(_mixed(_mixed(empty + name[one])))
+            owners.append(np.full(len(empty), one))
+    codes, owners = np.concatenate(codes), np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return np.split(codes[order], np.cumsum(np.bincount(owners, minlength=len(sets)))[:-1]) if len(sets) else []
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -120,9 +128,8 @@ def _describe(width: int, percent: int, what: str):
                     continue
                 counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for s in sets]
                 counts = [np.minimum(c, _MOST).astype(np.uint8).tobytes() for c in counts]
-                blocks = [equal_blocks(s, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(blocks)],
+                    [part.column(0), nodes, pa.array([len(s) for s in sets], pa.int64()), pa.array(counts, pa.binary()), _lists(equal_blocks(sets, percent))],
                     names=["doc_id", "node", "n", "counts", "blocks"],
                 )
 
