@@ -17,9 +17,12 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from streamgate.operators.eventtime import shifted
+from streamgate.session import settings
+from streamgate.streaming.sinks import start_append
 
 # A device silent this long (in event time) loses its state; the next reading
 # then starts afresh.  Long enough that ordinary gaps never reset anything.
@@ -94,6 +97,19 @@ def smoothed_temperature(readings: DataFrame, alpha: float = 0.2, delay: str = "
     )
 
 
+def start_stateful(results: DataFrame, table_path: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Start a triggered query of one of the operators above, appending its results to a table.
+
+    Every micro-batch opens, passes through Python and commits each partition of
+    the state, even those without rows.  There are therefore at most two for
+    each core; the number is fixed when the checkpoint is first created.
+    """
+    spark = results.sparkSession
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return start_append(results, table_path, checkpoint, name)
+
+
 def _watermarked(readings: DataFrame, delay: str) -> DataFrame:
     # Watermark on shifted event time, so readings stamped at the epoch are not late in the first batch.
     return readings.withColumn("_event_time", shifted(F.col("ts"))).withWatermark("_event_time", delay)

@@ -1,14 +1,17 @@
 """Stateful streams over time-ordered deliveries equal their batch counterparts."""
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamgate.operators.sequences import time_bucket, with_previous
 from streamgate.operators.smoothing import ewma
 from streamgate.plans import layers
+from streamgate.session import settings
 from streamgate.sources import inputs
-from streamgate.streaming.stateful import debounced_alerts, smoothed_temperature
+from streamgate.streaming.stateful import debounced_alerts, smoothed_temperature, start_stateful
 
 SCHEMA = "device_id string, ts timestamp, engine_temp double, max_safe_temp int"
 
@@ -55,3 +58,15 @@ def test_smoothed_temperature_stream_equals_batch(spark, small_dir):
     joined = streamed.alias("s").join(batch.alias("b"), ["device_id", "ts"])
     assert joined.count() == batch.count() == streamed.count()
     assert joined.where(F.abs(F.col("s.ewma") - F.col("b.ewma")) > 1e-9).count() == 0
+
+
+@pytest.mark.parametrize("build", [debounced_alerts])
+def test_state_has_at_most_two_partitions_for_each_core(spark, build):
+    root = tempfile.mkdtemp(prefix="stateful-")
+    spark.sql("SELECT 'a' AS device_id, timestamp'2025-03-03 10:00:00' AS ts, 120.0D AS engine_temp, 100 AS max_safe_temp").write.parquet(f"{root}/in")
+    with settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        start_stateful(build(spark.readStream.schema(SCHEMA).parquet(f"{root}/in")), f"{root}/out", f"{root}/cp", "few_partitions").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    partitions = [name for name in os.listdir(f"{root}/cp/state/0") if name.isdigit()]
+    assert 0 < len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{root}/out").count() == 1
