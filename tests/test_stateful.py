@@ -60,7 +60,7 @@ def test_smoothed_temperature_stream_equals_batch(spark, small_dir):
     assert joined.where(F.abs(F.col("s.ewma") - F.col("b.ewma")) > 1e-9).count() == 0
 
 
-@pytest.mark.parametrize("build", [debounced_alerts])
+@pytest.mark.parametrize("build", [debounced_alerts, smoothed_temperature])
 def test_state_has_at_most_two_partitions_for_each_core(spark, build):
     root = tempfile.mkdtemp(prefix="stateful-")
     spark.sql("SELECT 'a' AS device_id, timestamp'2025-03-03 10:00:00' AS ts, 120.0D AS engine_temp, 100 AS max_safe_temp").write.parquet(f"{root}/in")
