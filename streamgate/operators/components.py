@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller neighbours likewise, which turns any component into a star in a
     number of rounds that grows with the logarithm of its size.  A node's
     minimum is aggregated before the shuffle and then joined back, so nodes with
-    very many links are split like any skewed join key.
+    very many links are split like any skewed join key.  The joins merge, so
+    that no list of nodes passes through the driver, however long it is.
     """
     a, b = (F.col(c) for c in links.columns)
     edges = stored(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where("node != to").distinct(), "links")
@@ -28,10 +29,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.unionByName(edges.select(F.col("to").alias("node"), F.col("node").alias("to")))
         smallest = both.groupBy("node").agg(F.min("to").alias("least"))
-        larger = both.join(smallest, "node").where("to > node").select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
+        larger = both.join(smallest.hint("merge"), "node").where("to > node").select(F.col("to").alias("node"), F.least("least", "node").alias("to"))
         larger = stored(larger.where("node != to").distinct(), "links")
         smallest = larger.groupBy("node").agg(F.min("to").alias("least"))
-        smaller = larger.join(smallest, "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
+        smaller = larger.join(smallest.hint("merge"), "node").select(F.col("to").alias("node"), F.col("least").alias("to"))
         own = smallest.select("node", F.col("least").alias("to"))
         edges = stored(smaller.unionByName(own).where("node != to").distinct(), "links")
     roots = edges.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()

@@ -93,7 +93,7 @@ def grid_density_clusters(
     touching = (
         dense.select("label", (F.col("cx")).alias("x"), F.col("cy").alias("y"), F.explode(around).alias("o"))
         .select("label", (F.col("x") + F.col("o.dx")).alias("cx"), (F.col("y") + F.col("o.dy")).alias("cy"))
-        .join(dense.select("cx", "cy", F.col("label").alias("next")), ["cx", "cy"])
+        .join(dense.select("cx", "cy", F.col("label").alias("next")).hint("merge"), ["cx", "cy"])
     )
     clusters = connected_components(touching.select("label", "next")).withColumnRenamed("node", "label")
-    return dense.join(clusters, "label", "left").select("cx", "cy", "n", F.coalesce("component", "label").alias("cluster_id"))
+    return dense.join(clusters.hint("merge"), "label", "left").select("cx", "cy", "n", F.coalesce("component", "label").alias("cluster_id"))
