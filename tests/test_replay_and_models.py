@@ -130,3 +130,8 @@ def test_overheat_forecast_beats_base_rate(spark, data_root):
     ).first()
     base = max(stats["positive_rate"], 1 - stats["positive_rate"])
     assert stats["accuracy"] > base
+
+
+def test_overheat_forecast_computes_its_features_once(spark, small_dir):
+    plan = models.overheat_forecast(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
