@@ -40,10 +40,11 @@ def with_previous(
     keys = list(keys)
     carried = [order, *[c for c in cols if c != order]]
     b = df.withColumn("_bucket", bucket)
-    last = b.groupBy(*keys, "_bucket").agg(F.max(F.struct(*[F.col(c) for c in carried])).alias("_last"))
+    # One value at a time, not a struct, for which Spark would sort all rows.
+    last = b.groupBy(*keys, "_bucket").agg(*[F.max_by(c, order).alias(f"_carry_{c}") for c in carried])
     next_bucket = F.lead("_bucket").over(Window.partitionBy(*keys).orderBy("_bucket"))
     carry = last.withColumn("_next", next_bucket).where(F.col("_next").isNotNull()).select(
-        *keys, F.col("_next").alias("_bucket"), *[F.col(f"_last.{c}").alias(f"_carry_{c}") for c in carried]
+        *keys, F.col("_next").alias("_bucket"), *[f"_carry_{c}" for c in carried]
     )
     w = Window.partitionBy(*keys, "_bucket").orderBy(order)
     joined = b.join(carry, [*keys, "_bucket"], "left")

@@ -49,13 +49,13 @@ def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         same_trip & both_on_globe,
         haversine_km(F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")),
     )
-    fuel = F.struct(F.col("ts"), F.col("fuel_pct"))
-    with_fuel = F.when(F.col("fuel_pct").isNotNull(), fuel)
+    # Times are unique within a device, so the fuel level at the first and last of them needs no sorted structs.
+    fuelled = F.when(F.col("fuel_pct").isNotNull(), F.col("ts"))
     return legs.groupBy("device_id", "trip_start").agg(
         F.coalesce(F.sum(leg_km), F.lit(0.0)).alias("distance_km"),
         seconds_between(F.max("ts"), F.col("trip_start")).alias("duration_s"),
         F.avg("speed").alias("avg_speed"),
-        (F.min(with_fuel)["fuel_pct"] - F.max(with_fuel)["fuel_pct"]).alias("fuel_used"),
+        (F.min_by("fuel_pct", fuelled) - F.max_by("fuel_pct", fuelled)).alias("fuel_used"),
     ).select("device_id", "trip_start", "distance_km", "duration_s", "avg_speed", "fuel_used")
 
 

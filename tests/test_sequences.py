@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from streamgate.operators.sequences import run_start, sessionize, time_bucket, with_previous
 from streamgate.operators.smoothing import ewma
 from streamgate.operators.windows import forward_max
+from streamgate.plans import sequences
 
 MINUTE = 60_000_000
 
@@ -112,3 +113,8 @@ def test_forward_max_with_halo(series):
     assert len(merged) == len(pdf)
     both_null = merged.want.isna() & merged.ahead.isna()
     assert (both_null | (merged.want == merged.ahead)).all()
+
+
+def test_trips_are_summed_up_without_sorting_for_it(spark, small_dir):
+    plan = sequences.trip_summary(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
