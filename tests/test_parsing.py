@@ -5,7 +5,8 @@ import math
 from pyspark.sql import functions as F
 
 from helpers import reading, records
-from streamgate.operators import quality
+from streamgate.functions import timefmt
+from streamgate.operators import messages, quality
 from streamgate.operators.messages import parse_records
 from streamgate.plans import layers
 
@@ -159,3 +160,9 @@ def test_lost_readings_come_back_repaired(spark, tmp_path):
     records(spark, payloads).write.parquet(f"{tmp_path}/telemetry_messages.parquet")
     found = {r["device_id"]: (r["ts"].strftime("%m-%d %H:%M"), r["speed"]) for r in recovered_readings(spark, str(tmp_path)).collect()}
     assert found == {"quoted": ("01-01 10:00", 12.5), "unix": ("01-01 10:00", 1.0), "days": ("01-31 10:00", 1.0), "behind": ("01-01 10:00", 7.0)}
+
+
+def test_a_filter_on_the_fields_types_them_once(spark):
+    raw = spark.range(1).selectExpr("CAST(id AS STRING) AS raw_payload", "current_timestamp() AS ingested_at")
+    plan = quality.keep_valid(messages.parse(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(timefmt.ISO_DATETIME) == 1
