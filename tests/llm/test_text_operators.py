@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamgate.llm import byte_bpe, exact_dedup, language_id, licences, line_dedup, near_duplicates, packing, personal_data, quality_model, vector_search
+from streamgate.session import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row long, node string"
 
@@ -281,3 +282,30 @@ def test_empty_tables(spark):
     ]
     assert [r.count() for r in results] == [0] * len(results)
     assert quality_model.drop_rejected(none, spark.range(0)).count() == 0
+
+
+def _shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(blocks.size()) if (name := blocks.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    before = _shuffle_files(spark)
+    assert stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevens").count() == 7
+    left = {name for name in _shuffle_files(spark) - before if name.endswith(".data")}
+    assert len(left) <= 1  # of the count just above
+
+
+def test_passes_over_pairs_and_texts_change_no_score(spark, monkeypatch):
+    texts = ["the cat sat on the mat", "the cat sat on a hat", "the dog sat", "a cat and a dog", None, ""] * 2
+    rows = docs(spark, texts).select(F.col("doc_id").cast("long").alias("key"), F.lit("en").alias("lang"), (F.col("doc_id") % 5 > 0).alias("own"), "text")
+
+    def scores(passes):
+        monkeypatch.setattr(quality_model, "COUNT_PASSES", passes)
+        monkeypatch.setattr(quality_model, "SCORE_PASSES", passes)
+        model = quality_model.fit_word_model(rows.select("text", (~F.col("own")).alias("toxic")))
+        return {r["key"]: (r["perplexity"], r["variety"], r["toxic"]) for r in quality_model.score_texts(rows, model, 5).collect()}
+
+    whole, shared = scores(1), scores(3)
+    assert len(whole) == 8 and shared.keys() == whole.keys()
+    assert all(shared[key] == pytest.approx(whole[key]) for key in whole)
