@@ -16,7 +16,7 @@ rest differs, so documents that are not similar hardly ever meet.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from streamgate.session import stored
 #: Groups that n-grams are counted in, and how many of them count as one in the first, cheaper comparison.
 GROUPS, FOLD = 512, 4
 _MOST = 255
+#: Blocks are compared in so many passes, each over its share of them, so that only one share is shuffled at a time.
+BLOCK_PASSES = 4
 _SETS = "doc_id long, node long, n long, counts binary, blocks array<long>"
 
 
@@ -224,9 +226,13 @@ def _small_or_merged(rows: DataFrame, most_rows: int) -> DataFrame:
 
 def _meetings(sets: DataFrame, broadcast_rows: int) -> DataFrame:
     """``tree, node`` of all nodes with a block that another node has too; a tree has the name of its smallest node."""
-    keys = sets.select("node", F.explode("blocks").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("tree"), F.max("node").alias("last")).where("tree != last").select("key", "tree")
-    return keys.join(_small_or_merged(stored(shared, "shared-blocks"), broadcast_rows), "key").select("tree", "node").distinct()
+    passes = []
+    for number in range(BLOCK_PASSES):
+        keys = sets.select("node", F.explode("blocks").alias("key")).where(F.pmod("key", F.lit(BLOCK_PASSES)) == number)
+        shared = keys.groupBy("key").agg(F.min("node").alias("tree"), F.max("node").alias("last")).where("tree != last").select("key", "tree")
+        met = keys.join(_small_or_merged(stored(shared, "shared-blocks"), broadcast_rows), "key").select("tree", "node").distinct()
+        passes.append(stored(met, "meetings"))
+    return reduce(DataFrame.unionAll, passes).distinct()
 
 
 def similar_groups(
